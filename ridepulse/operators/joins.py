@@ -1,0 +1,22 @@
+"""Lookup joins whose broadcast side has a proven size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table, in rows, that is hinted for broadcast. A city row is
+# well under 200 bytes, so this keeps a broadcast below about 100 MB.
+LOOKUP_MAX_ROWS = 500_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. Beyond the bound the table
+    is returned unhinted, and the planner picks a shuffle join (or AQE turns it
+    into a broadcast once runtime sizes are known).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
