@@ -77,7 +77,7 @@ def ratio_key(num: Column | int, den: Column | int) -> Column:
     r1 = F.pmod((r0 * step).cast("decimal(38,0)"), d).cast("decimal(38,0)")
     f2 = int_div((r1 * step).cast("decimal(38,0)"), d)
     key = F.struct(whole.alias("whole"), f1.cast("long").alias("f1"), f2.cast("long").alias("f2"))
-    return F.when(d != 0, key)
+    return F.when(n.isNotNull() & (d != 0), key)
 
 
 def round_half_up(c: Column, scale: int = 2, precision: int = 10) -> Column:

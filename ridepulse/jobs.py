@@ -6,9 +6,12 @@ tables as ``<name>.parquet``, and returns a DataFrame without running it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ridepulse.plans import dashboard, demand, passengers, quality, ratings, revenue, sketches, targets
+from ridepulse.plans import dashboard, demand, forecast, passengers, quality, ratings, revenue, runs, sketches, targets
+from ridepulse.session import job_folder
 from ridepulse.sources import load_tables
 
 
@@ -211,3 +214,41 @@ def approx_distinct_trips_city_month(spark: SparkSession, data_dir: str) -> Data
 
 def approx_fare_quantiles_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_fare_quantiles_city(load_tables(spark, data_dir).trips)
+
+
+def _warehouse(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame]:
+    root = job_folder(spark, job)
+    warehouse = os.path.join(root, "warehouse")
+    return root, runs.star_schema_load(spark, data_dir, warehouse)
+
+
+def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw tables into the main and targets namespaces of this job's folder."""
+    return _warehouse(spark, data_dir, "star_schema_load")[1]
+
+
+def adhoc_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star tables, then write the eight ad hoc reports; returns the manifest."""
+    root, _ = _warehouse(spark, data_dir, "adhoc_reports_run")
+    tables = runs.load_warehouse(spark, os.path.join(root, "warehouse"))
+    return runs.run_reports(tables, runs.ADHOC_REPORTS, os.path.join(root, "reports"))
+
+
+def analysis_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star tables, then write the fifteen analysis reports; returns the manifest."""
+    root, _ = _warehouse(spark, data_dir, "analysis_reports_run")
+    tables = runs.load_warehouse(spark, os.path.join(root, "warehouse"))
+    return runs.run_reports(tables, runs.ANALYSIS_REPORTS, os.path.join(root, "reports"))
+
+
+def trips_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean and quarantined trips under this job's folder; returns rows per status."""
+    t = load_tables(spark, data_dir)
+    root = job_folder(spark, "trips_quality_split")
+    return quality.trips_quality_split(t.trips, t.cities, os.path.join(root, "trips"),
+                                       os.path.join(root, "quarantine"))
+
+
+def monthly_trip_target_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return forecast.monthly_trip_target_forecast(t.trips, t.trip_targets)

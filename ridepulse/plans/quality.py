@@ -106,7 +106,8 @@ def expand_copies(df: DataFrame, count_col: str, per_task: int = COPIES_PER_TASK
                    F.lit(0).cast("long"), F.floor((F.col(count_col) - 1) / F.lit(per_task)).cast("long"))))
                .withColumn("_n", F.least(F.lit(per_task).cast("long"),
                                          F.col(count_col) - F.col("_chunk") * F.lit(per_task))))
-    spread = chunked.repartition()
+    # Hash on the chunk number with the row, so one row's chunks land in different partitions.
+    spread = chunked.repartition(*[F.col(c) for c in chunked.columns])
     return (spread.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
             .drop("_chunk", "_n", "_i", count_col))
 
