@@ -107,7 +107,9 @@ def expand_copies(df: DataFrame, count_col: str, per_task: int = COPIES_PER_TASK
                .withColumn("_n", F.least(F.lit(per_task).cast("long"),
                                          F.col(count_col) - F.col("_chunk") * F.lit(per_task))))
     # Hash on the chunk number with the row, so one row's chunks land in different partitions.
-    spread = chunked.repartition(*[F.col(c) for c in chunked.columns])
+    # The chunk table is small, so the partition count is explicit: AQE must not merge it into one.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunked.repartition(parts, *[F.col(c) for c in chunked.columns])
     return (spread.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
             .drop("_chunk", "_n", "_i", count_col))
 
