@@ -37,9 +37,8 @@ def city_fare_summary(trips: DataFrame, cities: DataFrame) -> DataFrame:
     per_name = (trips_by_city(trips).join(cities, "city_id")
                 .groupBy("city_name")
                 .agg(F.sum("trips").alias("trips"), F.sum("fare").alias("fare"), F.sum("km").alias("km")))
-    total = grand_total(per_name, "trips")
-    share = ratio_half_up(F.col("trips") * F.lit(100), total)
-    return (per_name
+    share = ratio_half_up(F.col("trips") * F.lit(100), F.col("_total"))
+    return (per_name.withColumn("_total", grand_total(per_name, "trips"))
             .select(
                 "city_name",
                 F.col("trips").alias("total_trips"),
@@ -92,9 +91,9 @@ def top_bottom_cities_by_trips(trips: DataFrame, cities: DataFrame, k: int = 3)
     only at the final join with the dimension.
     """
     counts = trips.groupBy("city_id").agg(F.count("trip_id").alias("trips"))
-    total = grand_total(counts, "trips")
-    marked = mark_rank_ends(counts, F.col("trips"), k, k).where("is_top OR is_bottom")
-    share = ratio_half_up(F.col("trips") * F.lit(100), total)
+    marked = (mark_rank_ends(counts, F.col("trips"), k, k).where("is_top OR is_bottom")
+              .withColumn("_total", grand_total(counts, "trips")))
+    share = ratio_half_up(F.col("trips") * F.lit(100), F.col("_total"))
     return (marked.join(cities, "city_id")
             .select(F.col("city_name").alias("City"), share.alias("_share"))
             .orderBy(F.col("_share").desc_nulls_last(), F.col("City").asc_nulls_first())
