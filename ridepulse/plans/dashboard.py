@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions import is_weekend, month_start, ratio_half_up
 from ridepulse.plans.targets import TOURISM_CITIES, city_type
+from ridepulse.plans.trip_totals import trip_totals
 
 
 def city_month_scorecard(trips: DataFrame, summary: DataFrame, trip_targets: DataFrame,
@@ -18,13 +19,10 @@ def city_month_scorecard(trips: DataFrame, summary: DataFrame, trip_targets: Dat
     Summary and target rows equal in city and month are copies, so each key
     contributes once; a missing row leaves its columns NULL.
     """
-    activity = (trips.where(F.col("date").isNotNull())
-                .groupBy("city_id", month_start("date").alias("month"))
-                .agg(F.count("trip_id").alias("trips"),
-                     F.sum("fare_amount").alias("revenue"),
-                     F.sum("distance_travelled_km").alias("distance_km"),
-                     F.sum("passenger_rating").alias("_p_sum"), F.count("passenger_rating").alias("_p_n"),
-                     F.sum("driver_rating").alias("_d_sum"), F.count("driver_rating").alias("_d_n")))
+    activity = (trip_totals(trips.where(F.col("date").isNotNull()), "city_id", month_start("date").alias("month"))
+                .select("city_id", "month", "trips", F.col("fare").alias("revenue"), F.col("km").alias("distance_km"),
+                        F.col("p_sum").alias("_p_sum"), F.col("p_n").alias("_p_n"),
+                        F.col("d_sum").alias("_d_sum"), F.col("d_n").alias("_d_n")))
     keys = ["city_id", "month"]
     passengers = summary.select(*keys, "new_passengers", "repeat_passengers", "total_passengers") \
         .dropDuplicates(keys)
@@ -43,13 +41,13 @@ def city_month_scorecard(trips: DataFrame, summary: DataFrame, trip_targets: Dat
 
 def city_type_kpis(trips: DataFrame, cities: DataFrame, tourism: Sequence[str] = TOURISM_CITIES) -> DataFrame:
     """Tourism versus business cities: trips, revenue, fare per trip, distance, weekend share, rating."""
-    counted = F.col("trip_id").isNotNull()
-    per_id = trips.groupBy("city_id").agg(
-        F.count("trip_id").alias("trips"),
-        F.count(F.when(counted & is_weekend("date"), 1)).alias("weekend_trips"),
-        F.sum("fare_amount").alias("revenue"),
-        F.sum("distance_travelled_km").alias("km"), F.count("distance_travelled_km").alias("km_n"),
-        F.sum("passenger_rating").alias("p_sum"), F.count("passenger_rating").alias("p_n"))
+    by_day = trip_totals(trips, "city_id", F.coalesce(is_weekend("date"), F.lit(False)).alias("_weekend"))
+    per_id = by_day.groupBy("city_id").agg(
+        F.sum("trips").alias("trips"),
+        F.sum(F.when(F.col("_weekend"), F.col("trips")).otherwise(0)).alias("weekend_trips"),
+        F.sum("fare").alias("revenue"),
+        F.sum("km").alias("km"), F.sum("km_n").alias("km_n"),
+        F.sum("p_sum").alias("p_sum"), F.sum("p_n").alias("p_n"))
     typed = per_id.join(cities, "city_id").where(F.col("city_name").isNotNull()).withColumn(
         "city_type", city_type(F.col("city_name"), tourism))
     per_type = typed.groupBy("city_type").agg(

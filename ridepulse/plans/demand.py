@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions import day_type, month_name, month_start, ratio_half_up, with_unit
 from ridepulse.operators import group_extremes, share_of_group
+from ridepulse.plans.trip_totals import trip_totals
 
 
 def peak_low_demand_months(trips: DataFrame, cities: DataFrame) -> DataFrame:
@@ -15,8 +16,8 @@ def peak_low_demand_months(trips: DataFrame, cities: DataFrame) -> DataFrame:
     Months are month names, so the same month of different years merges. Ties
     and names shared by several ids fold to the alphabetically last month.
     """
-    monthly = trips.groupBy("city_id", month_name("date").alias("month_name")).agg(
-        F.count("trip_id").alias("trips"))
+    monthly = trip_totals(trips, "city_id", month_name("date").alias("month_name")).select(
+        "city_id", "month_name", "trips")
     tagged = group_extremes(monthly, ["city_id"], F.col("trips")).where("is_high OR is_low")
     return (tagged.join(cities, "city_id").groupBy("city_name").agg(
         F.max(F.when(F.col("is_high"), F.col("month_name"))).alias("peak_month"),
@@ -26,7 +27,8 @@ def peak_low_demand_months(trips: DataFrame, cities: DataFrame) -> DataFrame:
 
 def weekday_weekend_split(trips: DataFrame, cities: DataFrame) -> DataFrame:
     """Per city name, the share of its trips on weekends and on weekdays (``28.57%``)."""
-    per_id = trips.groupBy("city_id", day_type("date").alias("day_type")).agg(F.count("trip_id").alias("n"))
+    per_id = trip_totals(trips, "city_id", day_type("date").alias("day_type")).select(
+        "city_id", "day_type", F.col("trips").alias("n"))
     per_name = per_id.join(cities, "city_id").groupBy("city_name", "day_type").agg(F.sum("n").alias("n"))
     shares = per_name.withColumn("_total", share_of_group("n", "city_name"))
     return (shares.orderBy(F.col("city_name").asc_nulls_first(), F.col("n").desc(), "day_type")
@@ -36,13 +38,14 @@ def weekday_weekend_split(trips: DataFrame, cities: DataFrame) -> DataFrame:
 
 def passenger_type_trip_mix(trips: DataFrame, cities: DataFrame) -> DataFrame:
     """Per city id and month: trips by new, repeated and other passenger types, and the new share."""
-    dated = trips.where(F.col("date").isNotNull())
+    by_type = trip_totals(trips.where(F.col("date").isNotNull()), "city_id", month_start("date").alias("month"),
+                          "passenger_type")
     ptype = F.col("passenger_type")
-    counted = F.col("trip_id").isNotNull()
-    mix = dated.groupBy("city_id", month_start("date").alias("month")).agg(
-        F.count(F.when(counted & (ptype == "new"), 1)).alias("new_trips"),
-        F.count(F.when(counted & (ptype == "repeated"), 1)).alias("repeated_trips"),
-        F.count(F.when(counted & (ptype.isNull() | ~ptype.isin("new", "repeated")), 1)).alias("other_trips"))
+    mix = by_type.groupBy("city_id", "month").agg(
+        F.sum(F.when(ptype == "new", F.col("trips")).otherwise(0)).alias("new_trips"),
+        F.sum(F.when(ptype == "repeated", F.col("trips")).otherwise(0)).alias("repeated_trips"),
+        F.sum(F.when(ptype.isNull() | ~ptype.isin("new", "repeated"), F.col("trips")).otherwise(0))
+        .alias("other_trips"))
     mix = mix.join(cities.select("city_id"), "city_id", "left_semi")
     return mix.withColumn(
         "new_share_pct",

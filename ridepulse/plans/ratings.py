@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions import ratio_half_up, round_half_up
 from ridepulse.operators import mark_rank_ends
+from ridepulse.plans.trip_totals import trip_totals
 
 
 def _rating_sums(trips: DataFrame, cities: DataFrame) -> DataFrame:
     """Per city name and stored passenger type: trips and sums and counts of both ratings."""
-    per_id = trips.groupBy("city_id", "passenger_type").agg(
-        F.count("trip_id").alias("trips"),
-        F.sum("passenger_rating").alias("p_sum"), F.count("passenger_rating").alias("p_n"),
-        F.sum("driver_rating").alias("d_sum"), F.count("driver_rating").alias("d_n"))
+    per_id = trip_totals(trips, "city_id", "passenger_type")
     return per_id.join(cities, "city_id").groupBy("city_name", "passenger_type").agg(
         *[F.sum(c).alias(c) for c in ("trips", "p_sum", "p_n", "d_sum", "d_n")])
 

@@ -16,16 +16,12 @@ from ridepulse.functions import (
     with_unit,
 )
 from ridepulse.operators import grand_total, group_extremes, mark_rank_ends
+from ridepulse.plans.trip_totals import trip_totals
 
 
 def trips_by_city(trips: DataFrame) -> DataFrame:
     """Per ``city_id``: trip count (non-NULL ``trip_id``), fare sum, distance sum and count."""
-    return trips.groupBy("city_id").agg(
-        F.count("trip_id").alias("trips"),
-        F.sum("fare_amount").alias("fare"),
-        F.sum("distance_travelled_km").alias("km"),
-        F.count("distance_travelled_km").alias("km_rows"),
-    )
+    return trip_totals(trips, "city_id").select("city_id", "trips", "fare", "km", F.col("km_n").alias("km_rows"))
 
 
 def city_fare_summary(trips: DataFrame, cities: DataFrame) -> DataFrame:
@@ -50,8 +46,8 @@ def city_fare_summary(trips: DataFrame, cities: DataFrame) -> DataFrame:
 
 def peak_revenue_month(trips: DataFrame, cities: DataFrame) -> DataFrame:
     """Each city's highest-revenue calendar month (ties kept) and its share of the city's revenue."""
-    monthly = trips.groupBy("city_id", month_start("date").alias("month")).agg(
-        F.sum("fare_amount").alias("revenue"))
+    monthly = trip_totals(trips, "city_id", month_start("date").alias("month")).select(
+        "city_id", "month", F.col("fare").alias("revenue"))
     ranked = group_extremes(monthly, ["city_id"], F.col("revenue")).withColumn(
         "city_revenue", F.sum("revenue").over(Window.partitionBy("city_id")))
     peaks = ranked.where("is_high")
@@ -70,8 +66,8 @@ def monthly_revenue_growth(trips: DataFrame) -> DataFrame:
     The same month of different years merges, and NULL-dated trips form a
     group ordered before January. Revenue is shown in crore.
     """
-    monthly = trips.groupBy(month_number("date").alias("month_no"), month_name("date").alias("month")).agg(
-        F.sum("fare_amount").alias("revenue"))
+    monthly = trip_totals(trips, month_number("date").alias("month_no"), month_name("date").alias("month")).select(
+        "month_no", "month", F.col("fare").alias("revenue"))
     # At most 13 rows, bounded by the calendar, so one ordered window is cheap.
     w = Window.orderBy(F.col("month_no").asc_nulls_first())
     with_prev = monthly.withColumn("previous", F.lag("revenue", 1, 0).over(w))
@@ -90,7 +86,7 @@ def top_bottom_cities_by_trips(trips: DataFrame, cities: DataFrame, k: int = 3)
     Counts, ranks and the total include unknown and NULL city ids; those drop
     only at the final join with the dimension.
     """
-    counts = trips.groupBy("city_id").agg(F.count("trip_id").alias("trips"))
+    counts = trip_totals(trips, "city_id").select("city_id", "trips")
     marked = (mark_rank_ends(counts, F.col("trips"), k, k).where("is_top OR is_bottom")
               .withColumn("_total", grand_total(counts, "trips")))
     share = ratio_half_up(F.col("trips") * F.lit(100), F.col("_total"))
@@ -134,9 +130,8 @@ def city_monthly_revenue_growth(trips: DataFrame, cities: DataFrame) -> DataFram
     The previous month is the calendar month just before; when the city has no
     trips in it, the previous revenue and growth are NULL.
     """
-    monthly = (trips.where(F.col("date").isNotNull())
-               .groupBy("city_id", month_start("date").alias("month"))
-               .agg(F.sum("fare_amount").alias("revenue")))
+    monthly = (trip_totals(trips.where(F.col("date").isNotNull()), "city_id", month_start("date").alias("month"))
+               .select("city_id", "month", F.col("fare").alias("revenue")))
     previous = monthly.select(
         "city_id", F.add_months("month", 1).alias("month"), F.col("revenue").alias("previous_revenue"))
     return (monthly.join(previous, ["city_id", "month"], "left")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.plans import demand, passengers, ratings, revenue, targets
+from ridepulse.plans.trip_totals import trip_cube
 from ridepulse.sources.schemas import MAIN_TABLES, TARGET_TABLES
 from ridepulse.sources.sinks import write_report
 from ridepulse.sources.tables import RideTables, load_tables, read_table, table_path
@@ -98,16 +99,36 @@ def load_warehouse(spark: SparkSession, warehouse: str) -> RideTables:
     return load_tables(spark, main_dir, targets_dir)
 
 
+class CubedTables:
+    """The ride tables with trips replaced by a daily trip cube read from a written table."""
+
+    def __init__(self, tables: RideTables, cube: DataFrame):
+        self.spark = tables.spark
+        self.trips = cube
+        self.cities = tables.cities
+        self.summary = tables.summary
+        self.distribution = tables.distribution
+        self.trip_targets = tables.trip_targets
+        self.new_passenger_targets = tables.new_passenger_targets
+        self.rating_targets = tables.rating_targets
+
+
 def run_reports(tables: RideTables, reports: dict[str, Report], out_root: str) -> DataFrame:
     """Write each report to ``out_root/tables/<name>`` and ``out_root/csv/<name>``.
 
-    Returns the manifest ``report, rows``, counted from the written tables.
+    The trips are scanned once: their daily cube is written to
+    ``out_root/trip_cube`` and every report is derived from that table, which
+    also cuts the lineage back to the raw trips. Returns the manifest
+    ``report, rows``, counted from the written tables.
     """
     spark = tables.spark
+    cube_path = os.path.join(out_root, "trip_cube")
+    trip_cube(tables.trips).write.mode("overwrite").parquet(cube_path)
+    inputs = CubedTables(tables, spark.read.parquet(cube_path))
     written = []
     for name, build in reports.items():
         table_out = os.path.join(out_root, "tables", name)
-        write_report(build(tables), table_out, os.path.join(out_root, "csv", name))
+        write_report(build(inputs), table_out, os.path.join(out_root, "csv", name))
         written.append((name, table_out))
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("report"), "rows") for name, path in written]

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridepulse.plans.trip_totals import trip_totals
 from ridepulse.functions import (
     month_name,
     month_number,
@@ -37,7 +38,7 @@ def city_type(name: Column, tourism: Sequence[str] = TOURISM_CITIES) -> Column:
 
 def monthly_trips(trips: DataFrame) -> DataFrame:
     """Trip count per city id and calendar month (NULL-dated trips form a NULL month)."""
-    return trips.groupBy("city_id", month_start("date").alias("month")).agg(F.count("trip_id").alias("trips"))
+    return trip_totals(trips, "city_id", month_start("date").alias("month")).select("city_id", "month", "trips")
 
 
 def trip_target_rows(trips: DataFrame, trip_targets: DataFrame, cities: DataFrame) -> DataFrame:
@@ -105,10 +106,8 @@ def business_trip_targets(trips: DataFrame, trip_targets: DataFrame, cities: Dat
 
 def monthly_ratings(trips: DataFrame) -> DataFrame:
     """Mean passenger rating per city id and calendar month, rounded to 2 decimals."""
-    return trips.groupBy("city_id", month_start("date").alias("month")).agg(
-        F.sum("passenger_rating").alias("_sum"), F.count("passenger_rating").alias("_n")
-    ).select("city_id", "month",
-             ratio_half_up(F.col("_sum"), F.col("_n"), precision=10).alias("avg_passenger_rating"))
+    return trip_totals(trips, "city_id", month_start("date").alias("month")).select(
+        "city_id", "month", ratio_half_up(F.col("p_sum"), F.col("p_n"), precision=10).alias("avg_passenger_rating"))
 
 
 def _rating_targets(trips, rating_targets, cities, tourism, want_tourism):
@@ -163,8 +162,9 @@ def city_type_target_achievement(trips: DataFrame, summary: DataFrame, trip_targ
 
 def target_coverage_gaps(trips: DataFrame, trip_targets: DataFrame) -> DataFrame:
     """City-months with trips but no usable trip target, or with a target row but no trips."""
-    with_trips = (trips.where(F.col("city_id").isNotNull() & F.col("date").isNotNull())
-                  .groupBy("city_id", month_start("date").alias("month")).agg(F.max(F.lit(True)).alias("has_trips")))
+    with_trips = (trip_totals(trips.where(F.col("city_id").isNotNull() & F.col("date").isNotNull()),
+                              "city_id", month_start("date").alias("month"))
+                  .select("city_id", "month", F.lit(True).alias("has_trips")))
     with_target = trip_targets.groupBy("city_id", "month").agg(
         F.max(F.col("total_target_trips").isNotNull()).alias("has_target"))
     both = with_trips.join(with_target, ["city_id", "month"], "full")
