@@ -25,7 +25,7 @@ TARGETS_NAMESPACE = "targets"
 
 Report = Callable[[RideTables], DataFrame]
 
-# The eight ad hoc reports, in their published order.
+# The eight ad hoc reports, in report order.
 ADHOC_REPORTS: dict[str, Report] = {
     "city_fare_summary": lambda t: revenue.city_fare_summary(t.trips, t.cities),
     "trip_target_performance": lambda t: targets.trip_target_performance(t.trips, t.trip_targets, t.cities),
@@ -38,7 +38,7 @@ ADHOC_REPORTS: dict[str, Report] = {
     "monthly_revenue_growth": lambda t: revenue.monthly_revenue_growth(t.trips),
 }
 
-# The fifteen primary and secondary analysis reports, in their published order.
+# The fifteen primary and secondary analysis reports, in report order.
 ANALYSIS_REPORTS: dict[str, Report] = {
     "top_bottom_cities_by_trips": lambda t: revenue.top_bottom_cities_by_trips(t.trips, t.cities),
     "city_fare_vs_distance": lambda t: revenue.city_fare_vs_distance(t.trips, t.cities),
