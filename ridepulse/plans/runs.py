@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.util import inheritable_thread_target
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,10 @@ TARGETS_NAMESPACE = "targets"
 
 Report = Callable[[RideTables], DataFrame]
 
+# Reports written at the same time. Each report is small once the trip cube
+# exists, so its jobs leave most executors idle; several at once fill them.
+CONCURRENT_REPORTS = 4
+
 # The eight ad hoc reports, in report order.
 ADHOC_REPORTS: dict[str, Report] = {
     "city_fare_summary": lambda t: revenue.city_fare_summary(t.trips, t.cities),
@@ -113,23 +120,29 @@ class CubedTables:
         self.rating_targets = tables.rating_targets
 
 
-def run_reports(tables: RideTables, reports: dict[str, Report], out_root: str) -> DataFrame:
+def run_reports(tables: RideTables, reports: dict[str, Report], out_root: str,
+                concurrent: int = CONCURRENT_REPORTS) -> DataFrame:
     """Write each report to ``out_root/tables/<name>`` and ``out_root/csv/<name>``.
 
     The trips are scanned once: their daily cube is written to
     ``out_root/trip_cube`` and every report is derived from that table, which
-    also cuts the lineage back to the raw trips. Returns the manifest
+    also cuts the lineage back to the raw trips. Up to ``concurrent`` reports
+    are written at once, each from its own driver thread. Returns the manifest
     ``report, rows``, counted from the written tables.
     """
     spark = tables.spark
     cube_path = os.path.join(out_root, "trip_cube")
     trip_cube(tables.trips).write.mode("overwrite").parquet(cube_path)
     inputs = CubedTables(tables, spark.read.parquet(cube_path))
-    written = []
-    for name, build in reports.items():
-        table_out = os.path.join(out_root, "tables", name)
-        write_report(build(inputs), table_out, os.path.join(out_root, "csv", name))
-        written.append((name, table_out))
+    written = [(name, os.path.join(out_root, "tables", name)) for name in reports]
+
+    @inheritable_thread_target
+    def write_one(name: str, table_out: str) -> None:
+        write_report(reports[name](inputs), table_out, os.path.join(out_root, "csv", name))
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+        for done in [pool.submit(write_one, name, path) for name, path in written]:
+            done.result()
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("report"), "rows") for name, path in written]
     out = parts[0]
