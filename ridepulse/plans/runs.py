@@ -136,7 +136,7 @@ def run_reports(tables: RideTables, reports: dict[str, Report], out_root: str,
     inputs = CubedTables(tables, spark.read.parquet(cube_path))
     written = [(name, os.path.join(out_root, "tables", name)) for name in reports]
 
-    @inheritable_thread_target
+    @inheritable_thread_target(spark)
     def write_one(name: str, table_out: str) -> None:
         write_report(reports[name](inputs), table_out, os.path.join(out_root, "csv", name))
 
