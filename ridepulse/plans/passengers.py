@@ -114,12 +114,17 @@ def repeat_rate_extreme_months(summary: DataFrame, cities: DataFrame) -> DataFra
 
 
 def city_and_monthly_repeat_rate(summary: DataFrame, cities: DataFrame) -> DataFrame:
-    """Each summary row's repeat rate beside its city name's overall repeat rate."""
+    """Each summary row's repeat rate beside its city name's overall repeat rate.
+
+    The per-name totals are an aggregate joined back on the name, so a city
+    with most of the rows is not gathered into one task.
+    """
     rows = summary.join(cities, "city_id")
-    by_name = Window.partitionBy("city_name")
-    return (rows
-            .withColumn("_city_repeat", F.sum("repeat_passengers").over(by_name))
-            .withColumn("_city_total", F.sum("total_passengers").over(by_name))
+    per_name = rows.groupBy("city_name").agg(F.sum("repeat_passengers").alias("_city_repeat"),
+                                             F.sum("total_passengers").alias("_city_total"))
+    with_totals = rows.join(per_name, rows["city_name"].eqNullSafe(per_name["city_name"])).drop(
+        per_name["city_name"])
+    return (with_totals
             .orderBy(F.col("city_name").asc_nulls_first(), month_number("month").asc_nulls_first(),
                      "city_id", "month")
             .select("city_name", month_name("month").alias("month_name"), "total_passengers", "repeat_passengers",
