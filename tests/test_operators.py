@@ -30,7 +30,7 @@ def test_mark_rank_ends_matches_dense_rank(spark, values, top, bottom):
 
 
 @settings(max_examples=25, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from("abc"), st.one_of(st.none(), st.integers(0, 4))), min_size=1, max_size=30))
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.one_of(st.none(), st.integers(0, 4))), min_size=1, max_size=30))
 def test_group_extremes_and_top_per_group(spark, pairs):
     df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(pairs)], "id int, g string, v int")
     flags = {r["id"]: (r["is_high"], r["is_low"])
