@@ -149,11 +149,19 @@ def city_type_target_achievement(trips: DataFrame, summary: DataFrame, trip_targ
                          (F.col("trips") > F.col("total_target_trips")).alias("_above"))
                  .groupBy("city_type", "month")
                  .agg(F.count(F.lit(1)).alias("trip_rows"), F.count(F.when(F.col("_above"), 1)).alias("trip_above")))
-    np_side = (summary.join(new_passenger_targets, ["city_id", "month"]).join(cities, "city_id")
-               .select(city_type(F.col("city_name"), tourism).alias("city_type"), "month",
+    # Each summary row pairs with each target row of its city-month. The pairs are
+    # counted, not built: both sides fold to distinct values with their copies,
+    # and a matched pair of values stands for copies times copies rows.
+    actual = summary.groupBy("city_id", "month", "new_passengers").agg(F.count(F.lit(1)).alias("_n_actual"))
+    target = new_passenger_targets.groupBy("city_id", "month", "target_new_passengers").agg(
+        F.count(F.lit(1)).alias("_n_target"))
+    pairs = F.col("_n_actual") * F.col("_n_target")
+    np_side = (actual.join(target, ["city_id", "month"]).join(cities, "city_id")
+               .select(city_type(F.col("city_name"), tourism).alias("city_type"), "month", pairs.alias("_pairs"),
                        (F.col("new_passengers") > F.col("target_new_passengers")).alias("_above"))
                .groupBy("city_type", "month")
-               .agg(F.count(F.lit(1)).alias("np_rows"), F.count(F.when(F.col("_above"), 1)).alias("np_above")))
+               .agg(F.sum("_pairs").alias("np_rows"),
+                    F.sum(F.when(F.col("_above"), F.col("_pairs")).otherwise(F.lit(0))).alias("np_above")))
     joined = trip_side.join(np_side, ["city_type", "month"], "full").where(F.col("city_type").isNotNull())
     return joined.select("city_type", "month",
                          *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
