@@ -181,6 +181,11 @@ def passenger_type_trip_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.passenger_type_trip_mix(t.trips, t.cities)
 
 
+def city_daily_trip_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return demand.city_daily_trip_trend(t.trips, t.cities)
+
+
 def target_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return targets.target_coverage_gaps(t.trips, t.trip_targets)

@@ -1,8 +1,8 @@
-"""Demand patterns: peak and low months, weekends, passenger mix."""
+"""Demand patterns: peak and low months, weekends, passenger mix, daily trends."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridepulse.functions import day_type, month_name, month_start, ratio_half_up, with_unit
@@ -50,3 +50,26 @@ def passenger_type_trip_mix(trips: DataFrame, cities: DataFrame) -> DataFrame:
     return mix.withColumn(
         "new_share_pct",
         ratio_half_up(F.col("new_trips") * F.lit(100), F.col("new_trips") + F.col("repeated_trips")))
+
+
+# Length of the trailing window of the daily trend, in calendar days.
+TREND_DAYS = 7
+
+
+def city_daily_trip_trend(trips: DataFrame, cities: DataFrame, days: int = TREND_DAYS) -> DataFrame:
+    """Per city id and day with dated trips: trips and revenue, and their sums over the trailing ``days`` days.
+
+    The trailing window covers calendar days, so a day without trips still
+    counts as one of the ``days``. Trips are reduced to one row per city and
+    day before the window, which therefore sorts at most one row per calendar
+    day of each city, however many trips the city has.
+    """
+    daily = (trip_totals(trips.where(F.col("date").isNotNull()), "city_id", "date")
+             .select("city_id", "date", "trips", F.col("fare").alias("revenue"))
+             .join(cities, "city_id"))
+    trailing = Window.partitionBy("city_id").orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
+    return daily.select(
+        "city_id", "city_name", "date", "trips",
+        F.col("revenue").cast("decimal(22,2)").alias("revenue"),
+        F.sum("trips").over(trailing).alias("trailing_trips"),
+        F.sum("revenue").over(trailing).cast("decimal(22,2)").alias("trailing_revenue"))
