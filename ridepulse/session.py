@@ -50,9 +50,11 @@ def work_root(spark: SparkSession) -> str:
     checkpoint directory so that ``DataFrame.checkpoint`` works.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    sc = spark.sparkContext
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
