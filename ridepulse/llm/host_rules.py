@@ -13,8 +13,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridepulse.llm.text_blocks import CONTINUATION, SPACES, TextBlock, byte_set, mix, shingles, text_slices
 from ridepulse.session import work_root
@@ -28,6 +29,8 @@ MOST_REPEATED_WORDS = 0.3
 MOST_SYMBOLS_PER_WORD = 0.1
 MOST_DUPLICATE_LINES = 0.3
 WORD_CHARS = (3.0, 10.0)
+#: Hosts that are sent to every executor; more are joined by a shuffle.
+MOST_BROADCAST = 100_000
 
 
 def repeated_words(row: np.ndarray, code: np.ndarray, rows: int, width: int = WINDOW_WORDS) -> np.ndarray:
@@ -49,29 +52,48 @@ def repeated_lines(text: str | None) -> int:
     return len(lines) - len(set(lines))
 
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+
+
+def measures_of(texts: pa.Array) -> list[pa.Array]:
+    """The MEASURES of whole texts, in their order; all 0 for NULL."""
+    block = TextBlock(texts)
+    words = block.words()
+    held = texts.to_pylist()
+    found = (np.bincount(words.row, minlength=block.rows), block.per_row(~(SPACES | CONTINUATION)[block.data]),
+             block.per_row(SYMBOLS[block.data]),
+             [sum(1 for line in (t or "").split("\n") if line.strip(BLANKS)) for t in held],
+             [repeated_lines(t) for t in held], repeated_words(words.row, words.code, block.rows))
+    return [pa.array(x, pa.int64()) for x in found]
+
+
+def breaks_base_rules() -> Column:
+    """Too few words, or too many of them in repeated passages."""
+    return (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words")
+                                               > int(100 * MOST_REPEATED_WORDS) * F.col("n_words"))
+
+
+def breaks_any_rule() -> Column:
+    words = F.greatest(F.col("n_words"), F.lit(1))
+    return (breaks_base_rules() | (F.col("n_symbols") > MOST_SYMBOLS_PER_WORD * words)
+            | (F.col("n_dup_lines") > MOST_DUPLICATE_LINES * F.greatest(F.col("n_lines"), F.lit(1)))
+            | ~(F.col("word_chars") / words).between(*WORD_CHARS))
+
+
 def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   host_col: str = "source") -> DataFrame:
-    """One row per document: id, ``host``, and counts over the whole text (all 0 for NULL)."""
+    """One row per document: ``id``, ``host``, the MEASURES, and the columns ``base_failed`` and ``failed``."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            block = TextBlock(part["text"])
-            words = block.words()
-            lines = part["text"].to_pylist()
-            yield pa.record_batch({
-                "id": part["id"], "host": part["host"],
-                "n_words": pa.array(np.bincount(words.row, minlength=block.rows), pa.int64()),
-                "word_chars": pa.array(block.per_row(~(SPACES | CONTINUATION)[block.data]), pa.int64()),
-                "n_symbols": pa.array(block.per_row(SYMBOLS[block.data]), pa.int64()),
-                "n_lines": pa.array([sum(1 for x in (t or "").split("\n") if x.strip(BLANKS)) for t in lines], pa.int64()),
-                "n_dup_lines": pa.array([repeated_lines(t) for t in lines], pa.int64()),
-                "n_repeat_words": pa.array(repeated_words(words.row, words.code, block.rows), pa.int64())})
+            yield pa.RecordBatch.from_arrays([part["id"], part["host"], *measures_of(part["text"])],
+                                             names=["id", "host", *MEASURES])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.col(host_col).cast("string").alias("host"))
-            .mapInArrow(measure, f"id {kind}, host string, n_words long, word_chars long, n_symbols long, n_lines long, "
-                                 "n_dup_lines long, n_repeat_words long"))
+            .mapInArrow(measure, f"id {kind}, host string, " + ", ".join(f"{m} long" for m in MEASURES))
+            .withColumn("base_failed", breaks_base_rules()).withColumn("failed", breaks_any_rule()))
 
 
 def host_verdicts(measured: DataFrame, most_failures: float = 0.3) -> DataFrame:
@@ -96,17 +118,36 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Documents without a host form one group. An id that occurs on several rows has as many rows in the result.
     """
     work_root(docs.sparkSession)
-    words = F.greatest(F.col("n_words"), F.lit(1))
-    chars = F.col("word_chars") / words
-    rules = ((F.col("n_symbols") > MOST_SYMBOLS_PER_WORD * words)
-             | (F.col("n_dup_lines") > MOST_DUPLICATE_LINES * F.greatest(F.col("n_lines"), F.lit(1)))
-             | ~chars.between(*WORD_CHARS))
-    measured = (measure_texts(docs, id_col, text_col, host_col)
-                .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS)
-                            | (100 * F.col("n_repeat_words") > int(100 * MOST_REPEATED_WORDS) * F.col("n_words")))
-                .withColumn("failed", F.col("base_failed") | rules).checkpoint())
+    measured = measure_texts(docs, id_col, text_col, host_col).checkpoint()
     verdicts = host_verdicts(measured, most_failures).select(F.col("host").alias("_host"), F.col("strict"))
     return (measured.join(verdicts, F.col("host").eqNullSafe(F.col("_host")), "left").drop("_host")
             .withColumn("strict_host", F.coalesce("strict", F.lit(False))).drop("strict")
             .withColumn("kept", ~F.col("base_failed") & ~(F.col("strict_host") & F.col("failed")))
             .withColumnRenamed("id", id_col))
+
+
+def keep_good_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+                        most_failures: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that ``judge_documents`` keeps, with all their columns.
+
+    The texts are measured once for the hosts and once more for the decision, which costs less than
+    moving them to a join. The strict hosts are broadcast up to MOST_BROADCAST of them.
+    """
+    measured = measure_texts(docs, id_col, text_col, host_col)
+    strict = host_verdicts(measured, most_failures).where("strict").select(F.col("host").alias("_strict")).checkpoint()
+    if strict.count() <= MOST_BROADCAST:
+        strict = F.broadcast(strict)
+    fields = [T.StructField(f"_{i}", f.dataType) for i, f in enumerate(docs.schema.fields)]
+    text, width = f"_{docs.columns.index(text_col)}", len(fields)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, text):
+            yield pa.RecordBatch.from_arrays([*part.columns, *measures_of(part[text])],
+                                             names=[*part.schema.names, *MEASURES])
+
+    rows = docs.toDF(*[f.name for f in fields]).mapInArrow(
+        measure, T.StructType([*fields, *(T.StructField(m, T.LongType()) for m in MEASURES)]))
+    host = F.col(f"_{docs.columns.index(host_col)}").cast("string")
+    return (rows.where(~breaks_base_rules()).withColumn("failed", breaks_any_rule())
+            .join(strict, host.eqNullSafe(F.col("_strict")) & F.col("failed"), "left_anti")
+            .select(*[F.col(f"_{i}").alias(name) for i, name in enumerate(docs.columns)]))

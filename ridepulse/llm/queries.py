@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.llm import host_rules, inner_product_search, language_id, packing, passage_dedup, piece_codec, quality_classifier, toxicity, warc
+from ridepulse.llm import host_rules, inner_product_search, language_id, near_duplicates, packing, passage_dedup, piece_codec, quality_classifier, toxicity, warc
 from ridepulse.session import job_folder
 
 #: From this score on, a document counts as label 1.
@@ -23,6 +23,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def vocabulary(name: str) -> str:
+    """A file of the tokenizer folder that every executor has."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether a document belongs to the part that training never sees."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)) == fold
@@ -89,11 +94,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as pieces of training sequences of 2048 tokens."""
     return packing.pack_documents(table(spark, data_dir, "documents"),
-                                  os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+                                  vocabulary("byte_bpe_50k.json"))
 
 
 def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: number of SentencePiece ids, the ids, and whether they decode to the text."""
     encoded = piece_codec.encode_pieces(table(spark, data_dir, "documents"),
-                                        os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+                                        vocabulary("piece_bpe_32k.model"))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "restored")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document under links of 85 % shared three-word shingles."""
+    return near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"), width=3, percent=85)
