@@ -32,6 +32,8 @@ CHUNK = 5
 MISSED = 1e-4
 #: Documents in a block; a task compares two blocks at a time.
 BLOCK = 512
+#: Groups of more than a block whose sizes are sent to every executor; more are joined by a shuffle.
+MOST_BROADCAST = 100_000
 _ROW = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -194,10 +196,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     hubs = (keys.groupBy(F.col("key").alias("_key")).agg(F.min("member").alias("hub"), F.max("member").alias("other"))
             .where("hub < other").select("_key", "hub"))
     members = keys.join(hubs, F.col("key") == F.col("_key")).select("hub", "member").distinct().checkpoint()
-    blocks = members.groupBy(F.col("hub").alias("_hub")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    own = F.pmod(F.xxhash64("member"), F.col("blocks"))
-    cells = (members.join(blocks, F.col("hub") == F.col("_hub"))
-             .select("hub", "member", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
+    large = (members.groupBy(F.col("hub").alias("_hub")).agg(F.ceil(F.count("*") / BLOCK).alias("_blocks"))
+             .where("_blocks > 1").checkpoint())
+    if large.count() <= MOST_BROADCAST:
+        large = F.broadcast(large)
+    blocks = F.coalesce("_blocks", F.lit(1))
+    cells = (members.join(large, F.col("hub") == F.col("_hub"), "left")
+             .select("hub", "member", F.pmod(F.xxhash64("member"), blocks).alias("own"),
+                     F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
              .select("member", F.xxhash64("hub", F.least("own", "with"), F.greatest("own", "with")).alias("cell")))
     links = (cells.join(texts, F.col("member") == F.col("id")).select("cell", "member", "text")
              .repartition("cell").sortWithinPartitions("cell").mapInArrow(link, f"a {kind}, b {kind}"))
