@@ -25,7 +25,7 @@ SPACE = "▁"
 MARKS = re.escape("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
 LETTERS = "0-9A-Za-zÀ-ɏ"
 #: No piece goes on with a space mark, or with one of MARKS after one of LETTERS, so text is encoded in these units.
-WORD = re.compile(f"{SPACE}*[^{SPACE}](?:[^{SPACE}{MARKS}]|(?<![{LETTERS}])[{MARKS}])*|{SPACE}+")
+WORD = re.compile(f"{SPACE}*[^{SPACE}](?:[^{SPACE}{MARKS}]+|(?<![{LETTERS}])[{MARKS}])*|{SPACE}+")
 INSIDE = re.compile(f"[^{SPACE}]{SPACE}|[{LETTERS}][{MARKS}]")
 MOST_KNOWN = 400_000
 #: Characters that are indexed at once.
@@ -109,14 +109,15 @@ class PieceCodec:
 
     def occurrences(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and piece of every occurrence, by binary search in the suffix array of ``text``."""
-        _, order = np.unique(text, return_inverse=True)
-        width = 1
-        while width < self.longest:  # order suffixes by their first 2, 4, 8, ... characters
+        # Order the suffixes by their first three characters, then by 6, 12, 24.
+        shifted = np.append(text + 2, [0, 0])
+        keys, width = (shifted[:-2] << 42) | (shifted[1:-1] << 21) | shifted[2:], 3
+        while width < self.longest:
+            _, order = np.unique(keys, return_inverse=True)
             later = np.zeros_like(order)
             later[:-width] = order[width:] + 1
-            _, order = np.unique(order * (len(text) + 1) + later, return_inverse=True)
-            width *= 2
-        suffixes = np.argsort(order, kind="stable")
+            keys, width = order * (len(text) + 1) + later, 2 * width
+        suffixes = np.argsort(keys)
         padded = np.append(text, np.full(self.longest, -1))
         offsets, inside = np.arange(self.longest), np.arange(self.longest) < self.lengths[:, None]
 
@@ -135,15 +136,15 @@ class PieceCodec:
         piece = np.repeat(np.arange(len(count)), count)
         return suffixes[np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count) + begin[piece]], piece
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of words that have at most one space mark, all at once."""
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words that have at most one space mark, all at once, as little-endian 32-bit numbers."""
         text = np.frombuffer("\n".join([*words, ""]).encode("utf-32-le"), np.uint32).astype(np.int64)
         lengths = np.array([len(w) for w in words])
         begins = np.cumsum(lengths + 1) - lengths - 1
         text[begins + lengths] = -2  # between words, and in no piece
         start, piece = self.occurrences(text)
-        word = np.searchsorted(begins, start, "right") - 1
-        end = start - begins[word] + self.lengths[piece]
+        place = np.arange(len(text)) - np.repeat(begins, lengths + 1)
+        end = place[start] + self.lengths[piece]
         narrow = np.uint16 if lengths.max(initial=0) < 65_536 else np.int64  # sorts much faster
         order = np.argsort(end.astype(narrow), kind="stable")
         start, piece, end = start[order], piece[order], end[order]
@@ -156,19 +157,24 @@ class PieceCodec:
             fits = previous < 0
             fits[~fits] = self.stay_apart(previous[~fits], new[~fits])
             last[start[a:b][fits] + self.lengths[new[fits]]] = new[fits]
-        pieces, sizes, ids = last.tolist(), self.lengths.tolist(), self.piece_ids.tolist()
-        encoded = []
-        for word, at in zip(words, begins.tolist()):
-            found, left = [], len(word)
-            while left:
-                piece = pieces[at + left]
-                if piece < 0:
-                    found += [self.bytes_to_id[b] for b in reversed(word[left - 1].encode())]
-                    left -= 1
-                else:
-                    found.append(ids[piece])
-                    left -= sizes[piece]
-            encoded.append(found[::-1])
+        # Walk back from the end of every word at once; ``used`` marks where the pieces of its encoding end.
+        used, at, first = np.zeros(len(text) + 1, bool), begins + lengths, begins
+        while len(at):
+            going = at > first
+            at, first = at[going], first[going]
+            used[at] = True
+            at = at - np.where(last[at] < 0, 1, self.lengths[last[at]])
+        stops = np.flatnonzero(used)
+        found = last[stops]
+        bounds = np.searchsorted(stops, np.append(begins, len(text)) + 1)
+        ids = self.piece_ids[found].astype("<u4").tobytes()
+        encoded = [ids[4 * a:4 * b] for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
+        for word in np.unique(np.searchsorted(begins + 1, stops[found < 0], "right") - 1).tolist():
+            parts = []  # characters without a piece become the ids of their bytes
+            for stop, piece in zip(stops[bounds[word]:bounds[word + 1]] - begins[word], found[bounds[word]:bounds[word + 1]]):
+                parts += ([self.piece_ids[piece]] if piece >= 0 else
+                          [self.bytes_to_id[b] for b in words[word][stop - 1].encode()])
+            encoded[word] = array("I", parts).tobytes()
         return encoded
 
     def encode_spaces(self, count: int) -> list[int]:
@@ -191,23 +197,20 @@ class PieceCodec:
         if len(self.known) + len(new) > MOST_KNOWN:
             self.known.clear()
             new = needed
-        bare = {word: word.lstrip(SPACE) for word in new}
-        cores = sorted({SPACE * (word[0] == SPACE) + rest for word, rest in bare.items() if rest})
-        ids: dict[str, list[int]] = {}
+        spaced = {w: w.lstrip(SPACE) for w in new if w.startswith(2 * SPACE) or w == SPACE}
+        words = [*(new - spaced.keys()), *({SPACE + rest for rest in spaced.values() if rest} - self.known.keys() - new)]
         begin, size = 0, 0
-        for i, core in enumerate(cores):
-            size += len(core) + 1
-            if size > BATCH_CHARS or i == len(cores) - 1:
-                ids.update(zip(cores[begin:i + 1], self.encode_words(cores[begin:i + 1])))
-                begin, size = i + 1, 0
-        for word, rest in bare.items():
-            spaces = len(word) - len(rest)
-            found = ids[SPACE * (spaces > 0) + rest] if rest else []
-            if spaces > 1 or not rest:
-                # The space next to the word joins the run if it did not merge with the word.
-                alone = not rest or found[0] == self.spaces[1]
-                found = self.encode_spaces(spaces - (not alone)) + found[bool(rest) and alone:]
-            self.known[word] = array("I", found).tobytes()
+        for end, word in enumerate(words, 1):
+            size += len(word) + 1
+            if size > BATCH_CHARS or end == len(words):
+                self.known.update(zip(words[begin:end], self.encode_words(words[begin:end])))
+                begin, size = end, 0
+        for word, rest in spaced.items():
+            found = np.frombuffer(self.known[SPACE + rest], "<u4").tolist() if rest else [self.spaces[1]]
+            # The space next to the word joins the others if it did not merge with the word.
+            alone = found[0] == self.spaces[1]
+            spaces = self.encode_spaces(len(word) - len(rest) - (not alone))
+            self.known[word] = array("I", spaces + found[alone:]).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in parts]
 
     def decode(self, ids: np.ndarray) -> str:
