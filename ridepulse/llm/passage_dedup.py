@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridepulse.llm.text_blocks import text_slices
+from ridepulse.session import work_root
 
 UNIT = re.compile(r"[^.!?\n]*[.!?]+|[^.!?\n]*\n|[^.!?\n]+")
 
@@ -61,6 +62,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     if removed_col in docs.columns:
         raise ValueError(f"docs already has a column {removed_col}")
+    work_root(docs.sparkSession)
     id_type = docs.schema[id_col].dataType
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +81,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
              .mapInArrow(digest, T.StructType([T.StructField("id", id_type), T.StructField("unit", T.IntegerType()),
                                                T.StructField("digest", T.BinaryType())])))
     originals = (units.groupBy("digest").agg(F.min(F.struct("id", "unit")).alias("first"), F.count("*").alias("n"))
-                 .where("n > 1").select(F.col("digest").alias("_digest"), "first"))
+                 .where("n > 1").select(F.col("digest").alias("_digest"), "first").checkpoint())
     repeated = (units.join(originals, F.col("digest") == F.col("_digest")).where(F.struct("id", "unit") != F.col("first"))
                 .groupBy(F.col("id").alias("_dedup_id"))
                 .agg(F.collect_list(F.struct("unit", F.col("first.id").alias("first_id"))).alias("_dedup_units")))
