@@ -63,7 +63,7 @@ def ratio_key(num: Column | int, den: Column | int) -> Column:
     """An exact sort and equality key for the ratio ``num / den``.
 
     A struct of the floor of the quotient and two 18-digit fractional parts, so
-    two ratios whose denominators are below 10**18 compare exactly as rationals.
+    two ratios whose denominators are below 10**16 compare exactly as rationals; larger ones overflow.
     NULL when ``den`` is 0 or either side is NULL.
     """
     n = _lifted(num)

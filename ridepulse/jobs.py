@@ -7,6 +7,7 @@ tables as ``<name>.parquet``, and returns a DataFrame without running it.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -221,29 +222,30 @@ def approx_fare_quantiles_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_fare_quantiles_city(load_tables(spark, data_dir).trips)
 
 
-def _warehouse(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame]:
-    root = job_folder(spark, job)
-    warehouse = os.path.join(root, "warehouse")
-    return root, runs.star_schema_load(spark, data_dir, warehouse)
+def _run_folder(spark: SparkSession, job: str, out_dir: str | None) -> str:
+    """The folder a run writes to: the caller's, or a new one, so that runs never touch each other's results."""
+    return out_dir or job_folder(spark, job, uuid.uuid4().hex)
 
 
-def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw tables into the main and targets namespaces of this job's folder."""
-    return _warehouse(spark, data_dir, "star_schema_load")[1]
+def star_schema_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the raw tables into the main and targets namespaces of ``out_dir``."""
+    return runs.star_schema_load(spark, data_dir, _run_folder(spark, "star_schema_load", out_dir))
 
 
-def adhoc_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the star tables, then write the eight ad hoc reports; returns the manifest."""
-    root, _ = _warehouse(spark, data_dir, "adhoc_reports_run")
-    tables = runs.load_warehouse(spark, os.path.join(root, "warehouse"))
-    return runs.run_reports(tables, runs.ADHOC_REPORTS, os.path.join(root, "reports"))
+def _reports_run(spark: SparkSession, data_dir: str, job: str, reports: dict, out_dir: str | None) -> DataFrame:
+    root = _run_folder(spark, job, out_dir)
+    tables = runs.separate_targets(spark, data_dir, os.path.join(root, "warehouse"))
+    return runs.run_reports(tables, reports, os.path.join(root, "reports"))
 
 
-def analysis_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the star tables, then write the fifteen analysis reports; returns the manifest."""
-    root, _ = _warehouse(spark, data_dir, "analysis_reports_run")
-    tables = runs.load_warehouse(spark, os.path.join(root, "warehouse"))
-    return runs.run_reports(tables, runs.ANALYSIS_REPORTS, os.path.join(root, "reports"))
+def adhoc_reports_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the eight ad hoc reports under ``out_dir``; returns the manifest."""
+    return _reports_run(spark, data_dir, "adhoc_reports_run", runs.ADHOC_REPORTS, out_dir)
+
+
+def analysis_reports_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the fifteen analysis reports under ``out_dir``; returns the manifest."""
+    return _reports_run(spark, data_dir, "analysis_reports_run", runs.ANALYSIS_REPORTS, out_dir)
 
 
 def trips_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,4 +258,4 @@ def trips_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_trip_target_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
-    return forecast.monthly_trip_target_forecast(t.trips, t.trip_targets)
+    return forecast.monthly_trip_target_forecast(t.trips, t.trip_targets, t.cities)

@@ -38,26 +38,17 @@ def group_extremes(df: DataFrame, keys: list[str], key: Column,
     """Flag each group's rows holding its highest and its lowest ``key`` (ties kept).
 
     NULL counts as lowest, so a group with a NULL key has only NULL rows as
-    lowest, and a group of NULLs only is both. The bounds of each group come
-    from an aggregate, which combines map-side, and are joined back on the
-    keys (NULL keys match NULL keys). Unlike a window, nothing gathers a
-    group's rows into one task, so a group holding most of the rows is split
-    over many tasks by the join's skew handling.
+    lowest, and a group of NULLs only is both. Meant for rows already aggregated,
+    few per group: one window finds the bounds without reading the rows twice.
     """
-    keyed = df.withColumn("_ext_key", key)
-    renamed = [f"_ext_group_{i}" for i in range(len(keys))]
-    bounds = keyed.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]).agg(
-        F.max("_ext_key").alias("_ext_high"), F.min("_ext_key").alias("_ext_low"),
-        (F.count("_ext_key") < F.count(F.lit(1))).alias("_ext_has_null"))
-    on = [keyed[k].eqNullSafe(bounds[r]) for k, r in zip(keys, renamed)]
-    value = F.col("_ext_key")
-    joined = keyed.join(bounds, on, "inner")
-    return (joined
-            .withColumn(high_flag, F.when(F.col("_ext_high").isNull(), value.isNull())
-                        .otherwise(F.coalesce(value == F.col("_ext_high"), F.lit(False))))
-            .withColumn(low_flag, F.when(F.col("_ext_has_null"), value.isNull())
-                        .otherwise(F.coalesce(value == F.col("_ext_low"), F.lit(False))))
-            .drop("_ext_key", "_ext_high", "_ext_low", "_ext_has_null", *renamed))
+    group = Window.partitionBy(*keys)
+    high, low, nulls = F.max(key).over(group), F.min(key).over(group), F.count_if(key.isNull()).over(group)
+    return (df.withColumn("_ext_high", high).withColumn("_ext_low", low).withColumn("_ext_nulls", nulls)
+            .withColumn(high_flag, F.when(F.col("_ext_high").isNull(), key.isNull())
+                        .otherwise(F.coalesce(key == F.col("_ext_high"), F.lit(False))))
+            .withColumn(low_flag, F.when(F.col("_ext_nulls") > 0, key.isNull())
+                        .otherwise(F.coalesce(key == F.col("_ext_low"), F.lit(False))))
+            .drop("_ext_high", "_ext_low", "_ext_nulls"))
 
 
 def top_per_group(df: DataFrame, keys: list[str], key: Column, k: int) -> DataFrame:

@@ -1,52 +1,53 @@
 """Trip-target proposals: learn next month's trips per city from its past months.
 
-The history is one row per planned city and calendar month of the target
-calendar (the cities and months that have trip targets), counting non-NULL
-trip ids. A linear regression without intercept learns a month's trips from
-the city's two previous months, so the forecast scales with the city's size;
-the model is fitted on every city's history at once, so a city with few
-months still gets a forecast. Proposed targets are the forecast rounded to a
-multiple of 5, like the existing targets.
+The history has one row per known city with trips and month of the target calendar; a
+month without trips counts as 0. A linear regression without intercept learns a month's
+trips from the city's two previous months, so the forecast scales with the city's size.
+Every example weighs by its relative error, so large cities do not decide alone. Proposed
+targets are the forecast rounded to a multiple of 5, like the existing targets.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.functions import month_start
+from ridepulse.session import work_root
 
 FEATURES = ["lag1", "lag2"]
 TARGET_STEP = 5
 
 
-def city_month_history(trips: DataFrame, trip_targets: DataFrame) -> DataFrame:
-    """Trips per city id and month, for months of the target calendar, with each city's previous two months."""
-    calendar = trip_targets.select("month").distinct()
-    planned = trip_targets.select("city_id").distinct()
-    monthly = (trips.where(F.col("date").isNotNull() & F.col("city_id").isNotNull())
-               .groupBy("city_id", month_start("date").alias("month"))
-               .agg(F.count("trip_id").alias("trips"))
-               .join(F.broadcast(calendar), "month", "left_semi")
-               .join(planned, "city_id", "left_semi"))
-    prev1 = monthly.select("city_id", F.add_months("month", 1).alias("month"), F.col("trips").alias("lag1"))
-    prev2 = monthly.select("city_id", F.add_months("month", 2).alias("month"), F.col("trips").alias("lag2"))
-    return (monthly.join(prev1, ["city_id", "month"], "left").join(prev2, ["city_id", "month"], "left")
-            .withColumn("lag2", F.coalesce("lag2", "lag1")))
+def city_month_history(trips: DataFrame, trip_targets: DataFrame, cities: DataFrame) -> DataFrame:
+    """Trips per known city and month of the target calendar, with the two months before (NULL before the calendar)."""
+    first, last = trip_targets.agg(F.min("month"), F.max("month")).first()
+    monthly = (trips.where(F.col("city_id").isNotNull() & F.col("date").isNotNull())
+               .groupBy("city_id", month_start("date").alias("month")).agg(F.count("trip_id").alias("trips"))
+               .join(cities.select("city_id"), "city_id", "left_semi"))
+    per_city = monthly.groupBy("city_id").agg(F.map_from_entries(F.collect_list(F.struct("month", "trips"))).alias("by_month"))
+    calendar = F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month"))
+    dense = per_city.select("city_id", "by_month", F.explode(calendar).alias("month"))
+    back = lambda n: F.add_months("month", -n)
+    count = lambda month: F.coalesce(F.col("by_month")[month], F.lit(0))
+    return dense.select("city_id", "month", count(F.col("month")).alias("trips"),
+                        F.when(back(1) >= F.lit(first), count(back(1))).alias("lag1"),
+                        F.when(back(2) >= F.lit(first), count(back(2))).alias("lag2")
+                        ).withColumn("lag2", F.coalesce("lag2", "lag1"))
 
 
 def _examples(history: DataFrame) -> DataFrame:
     usable = history.where(F.col("lag1").isNotNull())
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
         usable.select(*[F.col(c).cast("double").alias(c) for c in FEATURES], F.col("trips").cast("double").alias("label"),
-                      "city_id", "month"))
+                      (1 / F.pow(F.greatest("trips", F.lit(1)), 2)).alias("weight"), "city_id", "month"))
 
 
 def fit_trip_model(history: DataFrame) -> LinearRegressionModel:
     """Fit trips ~ previous month + the month before (no intercept), over all cities."""
-    return LinearRegression(featuresCol="features", labelCol="label", fitIntercept=False, regParam=0.0,
+    return LinearRegression(featuresCol="features", labelCol="label", weightCol="weight", fitIntercept=False, regParam=0.0,
                             solver="normal").fit(_examples(history))
 
 
@@ -64,12 +65,12 @@ def holdout_error(history: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("cities"))
 
 
-def monthly_trip_target_forecast(trips: DataFrame, trip_targets: DataFrame) -> DataFrame:
-    """Per city id: the month after the target calendar, forecast trips and a proposed trip target."""
-    history = city_month_history(trips, trip_targets)
+def monthly_trip_target_forecast(trips: DataFrame, trip_targets: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per known city with trips: the month after the target calendar, forecast trips and a proposed trip target."""
+    work_root(trips.sparkSession)
+    history = city_month_history(trips, trip_targets, cities).checkpoint()
     model = fit_trip_model(history)
-    latest = history.withColumn("_newest", F.max("month").over(Window.partitionBy("city_id"))).where(
-        F.col("month") == F.col("_newest"))
+    latest = history.where(F.col("month") == F.lit(history.agg(F.max("month")).first()[0]))
     ahead = latest.select(
         "city_id", F.add_months("month", 1).alias("month"),
         F.col("trips").alias("last_month_trips"),

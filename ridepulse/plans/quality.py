@@ -25,7 +25,11 @@ def distinct_trip_rows(trips: DataFrame) -> DataFrame:
 
 def duplicate_trip_ids(trips: DataFrame) -> DataFrame:
     """Trip ids on two or more rows: rows (``copies``) and distinct rows (``versions``)."""
-    per_row = distinct_trip_rows(trips.where(F.col("trip_id").isNotNull()))
+    # A digest stands for the other columns in the shuffle. Hashes skip NULLs, so which columns are NULL is hashed too.
+    rest = [c for c in TRIP_COLUMNS if c != "trip_id"]
+    digest = F.xxhash64(*rest, *[F.col(c).isNull() for c in rest])
+    per_row = (trips.where(F.col("trip_id").isNotNull()).groupBy("trip_id", digest.alias("_version"))
+               .agg(F.count(F.lit(1)).alias("_copies")))
     return (per_row.groupBy("trip_id")
             .agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("versions"))
             .where(F.col("copies") >= 2))

@@ -132,9 +132,9 @@ def city_monthly_revenue_growth(trips: DataFrame, cities: DataFrame) -> DataFram
     """
     monthly = (trip_totals(trips.where(F.col("date").isNotNull()), "city_id", month_start("date").alias("month"))
                .select("city_id", "month", F.col("fare").alias("revenue")))
-    previous = monthly.select(
-        "city_id", F.add_months("month", 1).alias("month"), F.col("revenue").alias("previous_revenue"))
-    return (monthly.join(previous, ["city_id", "month"], "left")
+    by_month = Window.partitionBy("city_id").orderBy("month")  # one row per city and month
+    previous = F.when(F.lag("month").over(by_month) == F.add_months("month", -1), F.lag("revenue").over(by_month))
+    return (monthly.withColumn("previous_revenue", previous)
             .join(cities, "city_id")
             .select(
                 "city_id", "city_name", "month",

@@ -15,7 +15,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.util import inheritable_thread_target
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridepulse.plans import demand, passengers, ratings, revenue, targets
 from ridepulse.plans.trip_totals import trip_cube
@@ -85,19 +84,19 @@ def star_schema_load(spark: SparkSession, raw_dir: str, warehouse: str) -> DataF
                                       (TARGETS_NAMESPACE, targets_dir, TARGET_TABLES)):
         for name, schema in tables.items():
             out = os.path.join(folder, name)
-            read_table(spark, table_path(raw_dir, name), schema).write.mode("overwrite").parquet(out)
+            read_table(spark, table_path(spark, raw_dir, name), schema).write.mode("overwrite").parquet(out)
             written.append((name, namespace, out))
-    return _row_counts(spark, written)
+    counts = [(name, namespace, spark.read.parquet(path).count()) for name, namespace, path in written]
+    return spark.createDataFrame(counts, "table_name string, namespace string, rows long")
 
 
-def _row_counts(spark: SparkSession, written: list[tuple[str, str, str]]) -> DataFrame:
-    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(name).alias("table_name"), F.lit(namespace).alias("namespace"), "rows")
-             for name, namespace, path in written]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def separate_targets(spark: SparkSession, raw_dir: str, warehouse: str) -> RideTables:
+    """The ride tables with the three small target tables copied to their own namespace, the others read in place."""
+    targets_dir = namespace_dirs(warehouse)[1]
+    for name, schema in TARGET_TABLES.items():
+        (read_table(spark, table_path(spark, raw_dir, name), schema)
+         .write.mode("overwrite").parquet(os.path.join(targets_dir, name)))
+    return load_tables(spark, raw_dir, targets_dir)
 
 
 def load_warehouse(spark: SparkSession, warehouse: str) -> RideTables:
@@ -143,9 +142,5 @@ def run_reports(tables: RideTables, reports: dict[str, Report], out_root: str,
     with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
         for done in [pool.submit(write_one, name, path) for name, path in written]:
             done.result()
-    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(name).alias("report"), "rows") for name, path in written]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    counts = [(name, spark.read.parquet(path).count()) for name, path in written]
+    return spark.createDataFrame(counts, "report string, rows long")

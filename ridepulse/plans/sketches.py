@@ -21,10 +21,13 @@ QUANTILE_ACCURACY = 2000
 
 
 def approx_distinct_trips_city_month(trips: DataFrame, lg_nominal_entries: int = THETA_LG_NOMINAL_ENTRIES) -> DataFrame:
-    """Estimated distinct trip ids per city id and calendar month; exact for small groups."""
+    """Estimated distinct trip ids per city id and calendar month; exact for small groups.
+
+    The sketch skips empty strings, so it gets every id with a prefix.
+    """
     return (trips.where(F.col("date").isNotNull())
             .groupBy("city_id", month_start("date").alias("month"))
-            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("trip_id", lg_nominal_entries))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("id:"), "trip_id"), lg_nominal_entries))
                  .cast("long").alias("distinct_trips")))
 
 

@@ -1,6 +1,6 @@
 """Table schemas, validated reads and report sinks."""
 
 from ridepulse.sources.schemas import MAIN_TABLES, SCHEMAS, TARGET_TABLES
-from ridepulse.sources.tables import RideTables, load_tables, read_table
+from ridepulse.sources.tables import RideTables, load_catalog_tables, load_tables, read_table
 
-__all__ = ["MAIN_TABLES", "SCHEMAS", "TARGET_TABLES", "RideTables", "load_tables", "read_table"]
+__all__ = ["MAIN_TABLES", "SCHEMAS", "TARGET_TABLES", "RideTables", "load_catalog_tables", "load_tables", "read_table"]

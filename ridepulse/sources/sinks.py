@@ -16,6 +16,8 @@ def write_report(df: DataFrame, table_path: str, csv_path: str | None = None) ->
     try:
         df.write.mode("overwrite").parquet(table_path)
         if csv_path:
-            df.write.mode("overwrite").option("header", True).csv(csv_path)
+            # Without these options the CSV writer trims spaces at both ends of a value.
+            (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+             .option("ignoreTrailingWhiteSpace", False).csv(csv_path))
     finally:
         df.unpersist()

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -32,21 +36,48 @@ def check_schema(found: StructType, declared: StructType, where: str) -> None:
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
+def files_lacking_columns(spark: SparkSession, files: list[str], names: list[str]) -> list[str]:
+    """Descriptions of files whose Parquet footer lacks one of ``names``; the footers are read by tasks."""
+
+    def lacking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for file in batch["file"].to_pylist():
+                store, path = fs.FileSystem.from_uri(file)
+                with store.open_input_file(path) as content:
+                    missing = sorted(set(names) - set(pq.read_schema(content).names))
+                if missing:
+                    found.append(f"missing column {', '.join(missing)} in {file}")
+            yield pa.record_batch({"problem": pa.array(found, pa.string())})
+
+    table = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 200))
+    return [r.problem for r in table.mapInArrow(lacking, "problem string").limit(5).collect()]
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read a table with a declared schema and no inference.
 
-    The stored schema is checked first (for Parquet this reads only a footer),
-    because a declared schema alone would turn a missing column into NULLs.
+    The stored schema of every file is checked first (for Parquet this reads only
+    footers), because a declared schema alone would turn a missing column into NULLs.
     """
     if fmt == "parquet":
-        check_schema(spark.read.parquet(path).schema, schema, path)
+        stored = spark.read.parquet(path)
+        check_schema(stored.schema, schema, path)
+        files = stored.inputFiles()
+        if len(files) > 1:
+            problems = files_lacking_columns(spark, files, schema.names)
+            if problems:
+                raise SchemaMismatch(f"{path}: " + "; ".join(problems))
     return spark.read.schema(schema).format(fmt).load(path)
 
 
-def table_path(folder: str, name: str) -> str:
-    """Path of table ``name`` in ``folder``: ``name.parquet`` if present, else ``name``."""
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Path of table ``name`` in ``folder``, in any store that Spark reads: ``name.parquet`` if present, else ``name``."""
     file_path = os.path.join(folder, f"{name}.parquet")
-    return file_path if os.path.exists(file_path) else os.path.join(folder, name)
+    found = spark._jvm.org.apache.hadoop.fs.Path(file_path)
+    if found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found):
+        return file_path
+    return os.path.join(folder, name)
 
 
 @dataclass(frozen=True)
@@ -55,17 +86,23 @@ class RideTables:
 
     ``main_dir`` holds trips, cities, the passenger summary and the repeat
     distribution; ``targets_dir`` holds the three target tables (it may be the
-    same folder). The city dimension and the per-city rating targets are
+    same folder). With ``catalog``, both are names of catalog databases instead.
+    The city dimension and the per-city rating targets are
     broadcast only when a bounded count proves them small.
     """
 
     spark: SparkSession
     main_dir: str
     targets_dir: str
+    catalog: bool = False
 
     def _read(self, name: str) -> DataFrame:
         folder = self.targets_dir if name.startswith(("monthly_target", "city_target")) else self.main_dir
-        return read_table(self.spark, table_path(folder, name), SCHEMAS[name])
+        if self.catalog:
+            stored = self.spark.table(f"{folder}.{name}")
+            check_schema(stored.schema, SCHEMAS[name], f"{folder}.{name}")
+            return stored.select(*SCHEMAS[name].names)
+        return read_table(self.spark, table_path(self.spark, folder, name), SCHEMAS[name])
 
     @cached_property
     def trips(self) -> DataFrame:
@@ -99,3 +136,8 @@ class RideTables:
 def load_tables(spark: SparkSession, main_dir: str, targets_dir: str | None = None) -> RideTables:
     """Bundle the ride tables of ``main_dir`` (and ``targets_dir`` for targets)."""
     return RideTables(spark, main_dir, targets_dir or main_dir)
+
+
+def load_catalog_tables(spark: SparkSession, main_db: str = "default", targets_db: str = "targets_db") -> RideTables:
+    """Bundle the ride tables of two catalog databases; the reports take them like tables in folders."""
+    return RideTables(spark, main_db, targets_db, catalog=True)

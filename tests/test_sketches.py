@@ -50,3 +50,9 @@ def test_approx_quantiles_ranks(spark, medium_dir):
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert ranks, (city, col)
             assert min(abs(r - want_rank) for r in ranks) <= slack
+
+
+def test_empty_trip_ids_count(spark):
+    rows = spark.createDataFrame([("C1", i) for i in ("", "a", "b", None)], "city_id string, trip_id string")
+    got = sketches.approx_distinct_trips_city_month(rows.withColumn("date", F.lit("2025-01-05").cast("date"))).first()
+    assert got["distinct_trips"] == 3

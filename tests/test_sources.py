@@ -7,13 +7,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ridepulse.plans import runs
-from ridepulse.sources import SCHEMAS, read_table
+from ridepulse import jobs
+from ridepulse.plans import revenue, runs
+from ridepulse.sources import MAIN_TABLES, SCHEMAS, TARGET_TABLES, load_catalog_tables, read_table
 from ridepulse.sources.tables import SchemaMismatch, table_path
 
 
 def test_read_fails_on_missing_or_retyped_column(spark, small_dir, scratch):
-    trips = spark.read.parquet(table_path(small_dir, "fact_trips"))
+    trips = spark.read.parquet(table_path(spark, small_dir, "fact_trips"))
     missing = os.path.join(scratch, "missing")
     trips.drop("fare_amount").write.parquet(missing)
     with pytest.raises(SchemaMismatch, match="missing column fare_amount"):
@@ -32,7 +33,7 @@ def test_star_load_keeps_rows_and_replaces(spark, small_dir, scratch):
              runs.star_schema_load(spark, small_dir, warehouse).collect()}
     assert first == again
     for name, (namespace, rows) in first.items():
-        assert rows == spark.read.parquet(table_path(small_dir, name)).count()
+        assert rows == spark.read.parquet(table_path(spark, small_dir, name)).count()
         assert namespace == ("targets" if name in ("monthly_target_trips", "monthly_target_new_passengers",
                                                    "city_target_passenger_rating") else "main")
         assert os.path.isdir(os.path.join(warehouse, namespace, name))
@@ -47,7 +48,35 @@ def test_report_run_writes_tables_and_csv(spark, small_dir, scratch):
     assert list(manifest) == list(runs.ADHOC_REPORTS)
     for name, rows in manifest.items():
         assert spark.read.parquet(os.path.join(out, "tables", name)).count() == rows
-        csv = spark.read.option("header", True).csv(os.path.join(out, "csv", name))
-        assert csv.count() == rows
+        table = spark.read.parquet(os.path.join(out, "tables", name))
+        csv = spark.read.option("header", True).schema(table.schema).csv(os.path.join(out, "csv", name))
+        assert sorted(map(str, csv.collect())) == sorted(map(str, table.collect()))
     again = {r["report"]: r["rows"] for r in runs.run_reports(tables, runs.ADHOC_REPORTS, out).collect()}
     assert again == manifest
+
+
+def test_read_fails_when_one_file_lacks_a_column(spark, small_dir, scratch):
+    trips = spark.read.parquet(table_path(spark, small_dir, "fact_trips")).limit(20)
+    folder = os.path.join(scratch, "mixed")
+    trips.write.parquet(folder)
+    trips.drop("fare_amount").write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch, match="missing column fare_amount"):
+        read_table(spark, folder, SCHEMAS["fact_trips"])
+
+
+def test_tables_are_found_by_uri_and_in_two_catalog_databases(spark, small_dir):
+    want = sorted(map(str, jobs.city_fare_summary(spark, small_dir).collect()))
+    assert sorted(map(str, jobs.city_fare_summary(spark, f"file://{small_dir}").collect())) == want
+    for db, names in (("rides_main", MAIN_TABLES), ("rides_targets", TARGET_TABLES)):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+        for name in names:
+            spark.read.parquet(table_path(spark, small_dir, name)).write.mode("overwrite").saveAsTable(f"{db}.{name}")
+    t = load_catalog_tables(spark, "rides_main", "rides_targets")
+    assert sorted(map(str, revenue.city_fare_summary(t.trips, t.cities).collect())) == want
+    assert t.trip_targets.count() > 0
+
+
+def test_a_later_run_leaves_an_earlier_result_readable(spark, small_dir):
+    first = jobs.star_schema_load(spark, small_dir)
+    jobs.star_schema_load(spark, small_dir)
+    assert first.count() == 7
