@@ -22,8 +22,8 @@ FEATURE_BITS = 22
 STEM_BYTES = (4, 5, 6)
 
 
-def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Row and feature number of each text's distinct features, sorted by row."""
+def hashed_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Row and feature number of each text's distinct features, sorted by row; only those ``wanted``, if given."""
     block = TextBlock(texts)
     words = block.words(NOT_ALPHANUMERIC, fold_case=True)
     code, row = words.code, words.row
@@ -35,6 +35,9 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         found.append((row[gap:][same], mix(code[:-gap][same] * np.uint64(2 * gap + 1) + code[gap:][same])))
     rows = np.concatenate([r for r, _ in found]).astype(np.int64)
     numbers = (np.concatenate([c for _, c in found]) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
+    if wanted is not None:
+        held = wanted[numbers]
+        rows, numbers = rows[held], numbers[held]
     keyed = np.unique((rows << FEATURE_BITS) | numbers)
     return keyed >> FEATURE_BITS, keyed & ((1 << FEATURE_BITS) - 1)
 
@@ -118,9 +121,9 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text_c
         features, weights = sent.value
         dense = np.zeros(1 << FEATURE_BITS)
         dense[features[features >= 0]] = weights[features >= 0]
-        constant = weights[features < 0].sum()
+        constant, weighted = weights[features < 0].sum(), dense != 0
         for part in text_slices(batches, text_col):
-            row, number = hashed_features(part[text_col])
+            row, number = hashed_features(part[text_col], weighted)
             total = np.bincount(row, dense[number], part.num_rows) + constant
             chance = 1 / (1 + np.exp(-np.clip(total, -35, 35)))
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(chance)], names=schema.names)
