@@ -14,6 +14,14 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+# Streaming state on disk. Commits write changes only, and writes do not look up the old value for a row count.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_STORE_CONF = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def build_session(app_name: str = "ridepulse", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -30,10 +38,7 @@ def build_session(app_name: str = "ridepulse", master: str | None = None,
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .config(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
+        .config(map=STATE_STORE_CONF)
     )
     if master:
         builder = builder.master(master)

@@ -2,5 +2,7 @@
 
 from ridepulse.sources.schemas import MAIN_TABLES, SCHEMAS, TARGET_TABLES
 from ridepulse.sources.tables import RideTables, load_catalog_tables, load_tables, read_table
+from ridepulse.sources.versions import read_current
 
-__all__ = ["MAIN_TABLES", "SCHEMAS", "TARGET_TABLES", "RideTables", "load_catalog_tables", "load_tables", "read_table"]
+__all__ = ["MAIN_TABLES", "SCHEMAS", "TARGET_TABLES", "RideTables", "load_catalog_tables", "load_tables",
+           "read_current", "read_table"]

@@ -6,22 +6,40 @@ sink of the ingest commits each micro-batch once, and the totals are state
 that the checkpoint restores before a replayed batch is applied.
 
 No watermark is set, because late trips must still count in their own month.
-The deduplication state therefore holds every distinct row seen; run it with
-the RocksDB state store, which keeps that state on disk.
+The deduplication state therefore holds a digest of every distinct row seen.
+The queries keep their state in RocksDB, on disk, whatever the session's store.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ridepulse.functions import month_start
+from ridepulse.session import STATE_STORE_CONF
 from ridepulse.sources.schemas import FACT_TRIPS
+from ridepulse.sources.versions import version_writer
 
 TRIP_COLUMNS = [f.name for f in FACT_TRIPS.fields]
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    """Start a query with its state on disk. A query copies the session's settings when it starts."""
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE_CONF}
+    try:
+        for key, value in STATE_STORE_CONF.items():
+            spark.conf.set(key, value)
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def trip_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Trips arriving as Parquet files in ``source_dir``, read with the declared schema."""
     reader = spark.readStream.schema(FACT_TRIPS)
@@ -37,11 +55,12 @@ def ingest_trips(trips: DataFrame, table_path: str, checkpoint_path: str,
     Rows equal in every column (NULLs equal) are re-sent copies and are
     written once; corrected rows that reuse a trip id differ and are all kept.
     """
-    distinct_rows = trips.dropDuplicates(TRIP_COLUMNS)
+    # JSON leaves out NULL fields and quotes text, so only equal rows have equal JSON.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*TRIP_COLUMNS)), 256))
+    distinct_rows = trips.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
     writer = (distinct_rows.writeStream.format("parquet").outputMode("append")
               .option("path", table_path).option("checkpointLocation", checkpoint_path))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return _start(trips.sparkSession, writer, available_now)
 
 
 def city_month_counts(trips: DataFrame) -> DataFrame:
@@ -55,16 +74,13 @@ def write_running_totals(trips: DataFrame, table_path: str, checkpoint_path: str
                          available_now: bool = True) -> StreamingQuery:
     """Keep the table at ``table_path`` equal to the totals of all trips read so far.
 
-    After each micro-batch the full totals replace the table; a replayed batch
-    after a restart rewrites the same totals, so nothing is counted twice.
+    Each micro-batch writes the full totals as a new version, which ``read_current``
+    finds; a batch replayed after a restart writes the same totals again, so nothing
+    is counted twice. A new checkpoint needs a new ``table_path``.
     """
-    def replace(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
-
     writer = (city_month_counts(trips).writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint_path).foreachBatch(replace))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+              .option("checkpointLocation", checkpoint_path).foreachBatch(version_writer(table_path)))
+    return _start(trips.sparkSession, writer, available_now)
 
 
 def target_progress(totals: DataFrame, trip_targets: DataFrame) -> DataFrame:
@@ -81,15 +97,16 @@ def write_target_progress(trips: DataFrame, trip_targets: DataFrame, table_path:
     """Keep the table at ``table_path`` equal to every target row's progress so far.
 
     The running counts are streaming state; each micro-batch joins them to
-    the static targets and replaces the table.
+    the static targets and writes a new version, as ``write_running_totals`` does.
     """
-    def replace(batch: DataFrame, _batch_id: int) -> None:
-        target_progress(batch, trip_targets).write.mode("overwrite").parquet(table_path)
+    write = version_writer(table_path)
+
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        write(target_progress(batch, trip_targets), batch_id)
 
     writer = (city_month_counts(trips).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_path).foreachBatch(replace))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return _start(trips.sparkSession, writer, available_now)
 
 
 def run_to_completion(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
