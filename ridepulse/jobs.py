@@ -248,10 +248,10 @@ def analysis_reports_run(spark: SparkSession, data_dir: str, out_dir: str | None
     return _reports_run(spark, data_dir, "analysis_reports_run", runs.ANALYSIS_REPORTS, out_dir)
 
 
-def trips_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write clean and quarantined trips under this job's folder; returns rows per status."""
+def trips_quality_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write clean and quarantined trips under ``out_dir``; returns rows per status."""
     t = load_tables(spark, data_dir)
-    root = job_folder(spark, "trips_quality_split")
+    root = _run_folder(spark, "trips_quality_split", out_dir)
     return quality.trips_quality_split(t.trips, t.cities, os.path.join(root, "trips"),
                                        os.path.join(root, "quarantine"))
 

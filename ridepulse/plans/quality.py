@@ -1,15 +1,18 @@
 """Data-quality checks: unknown cities, repeated and conflicting trips, summary sums.
 
-Row-level checks work on one aggregate of distinct rows with their copy count,
-so a group of identical rows, however large, is combined map-side and never
-gathered into one task.
+Copies of a row are counted by an aggregate over all columns, so a group of
+identical rows, however large, is combined map-side and never gathered into
+one task.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridepulse.session import job_folder
 from ridepulse.sources.schemas import FACT_TRIPS
 
 TRIP_COLUMNS = [f.name for f in FACT_TRIPS.fields]
@@ -65,35 +68,49 @@ def passenger_summary_checks(summary: DataFrame, cities: DataFrame) -> DataFrame
 
 
 def classify_trip_rows(trips: DataFrame, cities: DataFrame) -> DataFrame:
-    """Distinct trip rows with the status of their first copy and how many rows take each status.
+    """Trip rows with their status and, in ``_repeats``, how many further copies of the row there are.
 
     Statuses, first match wins: ``null_trip_id``; ``repeated_row`` for second
     and later copies; ``conflicting_trip_id`` when the id appears with other
     values; ``unknown_city``; ``null_date``; ``negative_measure``; ``clean``.
-    ``_first_rows`` rows take ``status`` and ``_repeat_rows`` take ``repeated_row``.
+    A row takes ``status`` and its ``_repeats`` copies take ``repeated_row``.
+
+    Only rows whose id occurs on several rows are compared with others. Their
+    ids are found by a count over that column alone, and the rows are written
+    to a table of their own first, so that a hot id can be split over tasks.
+    Rows without an id take no part in either.
     """
-    rows = distinct_trip_rows(trips)
-    versions = (rows.where(F.col("trip_id").isNotNull()).groupBy("trip_id")
-                .agg(F.count(F.lit(1)).alias("_versions")))
-    known = cities.select("city_id", F.lit(True).alias("_known"))
-    rows = rows.join(versions, "trip_id", "left").join(known, "city_id", "left")
-    no_id = F.col("trip_id").isNull()
-    status = (F.when(no_id, F.lit("null_trip_id"))
-              .when(F.col("_versions") > 1, F.lit("conflicting_trip_id"))
-              .when(F.col("_known").isNull(), F.lit("unknown_city"))
-              .when(F.col("date").isNull(), F.lit("null_date"))
-              .when((F.col("distance_travelled_km") < 0) | (F.col("fare_amount") < 0), F.lit("negative_measure"))
-              .otherwise(F.lit("clean")))
-    return rows.select(
-        *TRIP_COLUMNS, status.alias("status"),
-        F.when(no_id, F.col("_copies")).otherwise(F.lit(1)).cast("long").alias("_first_rows"),
-        F.when(no_id, F.lit(0)).otherwise(F.col("_copies") - 1).cast("long").alias("_repeat_rows"))
+    spark = trips.sparkSession
+    folder = job_folder(spark, "repeated_trips", uuid.uuid4().hex)
+    named = trips.where(F.col("trip_id").isNotNull())
+    (named.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1).select("trip_id")
+     .write.parquet(f"{folder}/ids"))
+    ids = spark.read.parquet(f"{folder}/ids")
+    named.join(ids, "trip_id", "left_semi").write.parquet(f"{folder}/rows")
+    several = distinct_trip_rows(spark.read.parquet(f"{folder}/rows"))
+    versions = several.groupBy("trip_id").agg((F.count(F.lit(1)) > 1).alias("_conflict"))
+
+    known = cities.select("city_id", F.lit(True).alias("_known")).distinct()
+    by_values = (F.when(F.col("_known").isNull(), F.lit("unknown_city"))
+                 .when(F.col("date").isNull(), F.lit("null_date"))
+                 .when((F.col("distance_travelled_km") < 0) | (F.col("fare_amount") < 0), F.lit("negative_measure"))
+                 .otherwise(F.lit("clean")))
+    none = F.lit(0).cast("long").alias("_repeats")
+    single = (named.join(known, "city_id", "left").withColumn("status", by_values)
+              .join(ids, "trip_id", "left_anti").select(*TRIP_COLUMNS, "status", none))
+    compared = (several.join(versions, "trip_id").join(known, "city_id", "left")
+                .select(*TRIP_COLUMNS,
+                        F.when(F.col("_conflict"), F.lit("conflicting_trip_id")).otherwise(by_values).alias("status"),
+                        (F.col("_copies") - 1).alias("_repeats")))
+    nameless = trips.where(F.col("trip_id").isNull()).select(
+        *TRIP_COLUMNS, F.lit("null_trip_id").alias("status"), none)
+    return single.unionByName(compared).unionByName(nameless)
 
 
 def trip_status_counts(classified: DataFrame) -> DataFrame:
     """Rows per status from ``classify_trip_rows``; statuses with no rows are left out."""
-    first = classified.select("status", F.col("_first_rows").alias("n"))
-    repeats = classified.select(F.lit("repeated_row").alias("status"), F.col("_repeat_rows").alias("n"))
+    first = classified.select("status", F.lit(1).cast("long").alias("n"))
+    repeats = classified.select(F.lit("repeated_row").alias("status"), F.col("_repeats").alias("n"))
     return (first.unionByName(repeats).groupBy("status").agg(F.sum("n").alias("rows"))
             .where(F.col("rows") > 0))
 
@@ -125,17 +142,12 @@ def trips_quality_split(trips: DataFrame, cities: DataFrame, clean_path: str, qu
     from what was written, so they equal the written rows.
     """
     spark = trips.sparkSession
-    classified = classify_trip_rows(trips, cities).persist()
-    try:
-        clean = classified.where(F.col("status") == "clean").select(*TRIP_COLUMNS)
-        clean.write.mode("overwrite").parquet(clean_path)
-        first = (classified.where(F.col("status") != "clean")
-                 .select(*TRIP_COLUMNS, "status", F.col("_first_rows").alias("_n")))
-        repeats = classified.select(*TRIP_COLUMNS, F.lit("repeated_row").alias("status"),
-                                    F.col("_repeat_rows").alias("_n"))
-        expand_copies(first.unionByName(repeats), "_n").write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        classified.unpersist()
+    classified = classify_trip_rows(trips, cities)
+    clean = classified.where(F.col("status") == "clean").select(*TRIP_COLUMNS)
+    clean.write.mode("overwrite").parquet(clean_path)
+    first = classified.where(F.col("status") != "clean").select(*TRIP_COLUMNS, "status")
+    repeats = classified.select(*TRIP_COLUMNS, F.lit("repeated_row").alias("status"), "_repeats")
+    first.unionByName(expand_copies(repeats, "_repeats")).write.mode("overwrite").parquet(quarantine_path)
     return written_status_counts(spark, clean_path, quarantine_path)
 
 
