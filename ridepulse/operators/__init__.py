@@ -1,10 +1,9 @@
-"""Table helpers with no ride-specific names: lookups, rank ends, shares, folds."""
+"""Table helpers with no ride-specific names: rank ends, shares, folds."""
 
-from ridepulse.operators.joins import bounded_broadcast
 from ridepulse.operators.ranking import group_extremes, mark_rank_ends, top_per_group
 from ridepulse.operators.shares import grand_total, share_of_group
 
 __all__ = [
-    "bounded_broadcast", "group_extremes", "mark_rank_ends", "top_per_group",
+    "group_extremes", "mark_rank_ends", "top_per_group",
     "grand_total", "share_of_group",
 ]

@@ -17,6 +17,7 @@ from ridepulse.functions import (
 )
 from ridepulse.operators import grand_total, group_extremes, mark_rank_ends
 from ridepulse.plans.trip_totals import trip_totals
+from ridepulse.session import work_root
 
 
 def trips_by_city(trips: DataFrame) -> DataFrame:
@@ -112,9 +113,14 @@ def city_fare_vs_distance(trips: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def fare_per_trip_extremes(trips: DataFrame, cities: DataFrame) -> DataFrame:
-    """Cities with the highest and the lowest exact fare per trip, beside their mean distance."""
+    """Cities with the highest and the lowest exact fare per trip, beside their mean distance.
+
+    The ranking and the result need different columns, so the few rows per
+    city are checkpointed: the trips are read once.
+    """
+    work_root(trips.sparkSession)
     per_id = trips_by_city(trips).join(cities, "city_id").withColumn(
-        "_f", ratio_key(F.col("fare"), F.col("trips")))
+        "_f", ratio_key(F.col("fare"), F.col("trips"))).checkpoint()
     marked = mark_rank_ends(per_id.where(F.col("_f").isNotNull()), F.col("_f"), 1, 1)
     return marked.where("is_top OR is_bottom").select(
         "city_id", "city_name",

@@ -13,7 +13,6 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ridepulse.operators.joins import bounded_broadcast
 from ridepulse.sources.schemas import SCHEMAS
 
 
@@ -87,8 +86,6 @@ class RideTables:
     ``main_dir`` holds trips, cities, the passenger summary and the repeat
     distribution; ``targets_dir`` holds the three target tables (it may be the
     same folder). With ``catalog``, both are names of catalog databases instead.
-    The city dimension and the per-city rating targets are
-    broadcast only when a bounded count proves them small.
     """
 
     spark: SparkSession
@@ -110,7 +107,7 @@ class RideTables:
 
     @cached_property
     def cities(self) -> DataFrame:
-        return bounded_broadcast(self._read("dim_city"))
+        return self._read("dim_city")
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -130,7 +127,7 @@ class RideTables:
 
     @cached_property
     def rating_targets(self) -> DataFrame:
-        return bounded_broadcast(self._read("city_target_passenger_rating"))
+        return self._read("city_target_passenger_rating")
 
 
 def load_tables(spark: SparkSession, main_dir: str, targets_dir: str | None = None) -> RideTables:

@@ -1,12 +1,14 @@
-"""The 23 reports on hand-made tables, against results worked out by hand."""
+"""The reports on hand-made tables, against results worked out by hand."""
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from ridepulse.plans import demand, passengers, ratings, revenue, targets
+from ridepulse.plans import dashboard, demand, passengers, ratings, revenue, targets
+from ridepulse.sources import schemas
 from tests.fixture_tables import fixture_tables
 
 
@@ -23,6 +25,9 @@ def d2(x):
     return Decimal(x)
 
 
+JAN, FEB = date(2024, 1, 1), date(2024, 2, 1)
+
+
 def test_city_fare_summary(t):
     got = rows(revenue.city_fare_summary(t["trips"], t["cities"]))
     assert got == [("Jaipur", 3, d2("7.50"), d2("150.00"), d2("75.00")),
@@ -51,6 +56,15 @@ def test_top_bottom_cities_by_new_passengers(t):
     assert got == [("Jaipur", 147, "TOP-3"), ("Northtown", 0, "TOP-3")]
 
 
+def test_bottom_cities_by_new_passengers(spark):
+    summary = spark.createDataFrame([(f"C{n}", JAN, 10 * n, 0, 10 * n) for n in range(1, 8)],
+                                    schemas.FACT_PASSENGER_SUMMARY)
+    cities = spark.createDataFrame([(f"C{n}", f"City {n}") for n in range(1, 8)], schemas.DIM_CITY)
+    assert rows(passengers.top_bottom_cities_by_new_passengers(summary, cities)) == [
+        ("City 7", 70, "TOP-3"), ("City 6", 60, "TOP-3"), ("City 5", 50, "TOP-3"),
+        ("City 3", 30, "BOTTOM-3"), ("City 2", 20, "BOTTOM-3"), ("City 1", 10, "BOTTOM-3")]
+
+
 def test_peak_revenue_month(t):
     got = set(rows(revenue.peak_revenue_month(t["trips"], t["cities"])))
     assert got == {("Jaipur", "January", d2("300.00"), "66.67 %"), ("Northtown", "January", d2("99.00"), "100.00 %")}
@@ -147,6 +161,76 @@ def test_repeat_rate_extreme_months(t):
                    ("Northtown", "January", "100.00 %")]
 
 
+def test_city_and_monthly_repeat_rate(t):
+    got = rows(passengers.city_and_monthly_repeat_rate(t["summary"], t["cities"]))
+    assert got == [("Jaipur", "January", 160, 23, "14.38 %", "26.50 %"),
+                   ("Jaipur", "February", 40, 30, "75.00 %", "26.50 %"),
+                   ("Northtown", "January", 8, 8, "100.00 %", "100.00 %")]
+
+
+def test_all_city_monthly_repeat_rate(t):
+    got = set(rows(passengers.all_city_monthly_repeat_rate(t["summary"])))
+    assert got == {(JAN, 168, 31, d2("18.45")), (FEB, 40, 30, d2("75.00"))}
+
+
+def test_fare_per_trip_extremes(t):
+    got = set(rows(revenue.fare_per_trip_extremes(t["trips"], t["cities"])))
+    assert got == {("C1", "Jaipur", d2("150.00"), d2("20.00"), "HIGHEST"),
+                   ("C2", "Northtown", d2("99.00"), d2("9.00"), "LOWEST")}
+
+
+def test_city_monthly_revenue_growth(t):
+    got = set(rows(revenue.city_monthly_revenue_growth(t["trips"], t["cities"])))
+    assert got == {("C1", "Jaipur", JAN, d2("300.00"), None, None),
+                   ("C1", "Jaipur", FEB, d2("150.00"), d2("300.00"), d2("-50.00")),
+                   ("C2", "Northtown", JAN, d2("99.00"), None, None)}
+
+
+def test_rating_target_gap(t):
+    got = set(rows(targets.rating_target_gap(t["trips"], t["rating_targets"], t["cities"])))
+    assert got == {("C1", "Jaipur", "tourism", JAN, d2("8.00"), d2("8.25"), d2("-0.25")),
+                   ("C1", "Jaipur", "tourism", FEB, d2("8.00"), d2("8.25"), d2("-0.25")),
+                   ("C2", "Northtown", "business", JAN, d2("6.00"), d2("7.00"), d2("-1.00"))}
+
+
+def test_city_rating_by_passenger_type(t):
+    got = set(rows(ratings.city_rating_by_passenger_type(t["trips"], t["cities"])))
+    assert got == {("Jaipur", "new", 2, d2("8.50"), d2("9.00")), ("Jaipur", "repeated", 1, d2("7.00"), d2("9.00")),
+                   ("Northtown", "new", 1, d2("6.00"), d2("6.00"))}
+
+
+def test_city_type_target_achievement(t):
+    got = set(rows(targets.city_type_target_achievement(t["trips"], t["summary"], t["trip_targets"],
+                                                        t["new_targets"], t["cities"])))
+    assert got == {("tourism", JAN, 1, 1, 1, 1), ("tourism", FEB, 1, 0, 1, 0), ("business", JAN, 1, 1, 1, 0)}
+
+
+def test_target_coverage_gaps(t):
+    got = set(rows(targets.target_coverage_gaps(t["trips"], t["trip_targets"])))
+    assert got == {("C9", date(2024, 4, 1), True, False), ("C3", JAN, False, True)}
+
+
+def test_city_month_scorecard(t):
+    got = set(rows(dashboard.city_month_scorecard(t["trips"], t["summary"], t["trip_targets"], t["new_targets"],
+                                                  t["cities"])))
+    assert got == {
+        ("C1", "Jaipur", JAN, 2, d2("300.00"), d2("40.00"), d2("8.00"), d2("8.50"), 137, 23, 160, 1, 100),
+        ("C1", "Jaipur", FEB, 1, d2("150.00"), d2("20.00"), d2("8.00"), d2("10.00"), 10, 30, 40, 1, 20),
+        ("C2", "Northtown", JAN, 1, d2("99.00"), d2("9.00"), d2("6.00"), d2("6.00"), 0, 8, 8, 0, 5)}
+
+
+def test_city_type_kpis(t):
+    got = set(rows(dashboard.city_type_kpis(t["trips"], t["cities"])))
+    assert got == {("tourism", 3, d2("450.00"), d2("150.00"), d2("20.00"), d2("66.67"), d2("8.00")),
+                   ("business", 1, d2("99.00"), d2("99.00"), d2("9.00"), d2("0.00"), d2("6.00"))}
+
+
+def test_passenger_type_trip_mix(t):
+    got = set(rows(demand.passenger_type_trip_mix(t["trips"], t["cities"])))
+    assert got == {("C1", JAN, 1, 1, 0, d2("50.00")), ("C1", FEB, 1, 0, 0, d2("100.00")),
+                   ("C2", JAN, 1, 0, 0, d2("100.00"))}
+
+
 def test_tourism_list_is_a_parameter(t):
     got = rows(targets.tourism_trip_targets(t["trips"], t["trip_targets"], t["cities"], tourism=["Northtown"]))
     assert got == [("Northtown", "January", 1, 0, d2("100.00"))]

@@ -1,4 +1,4 @@
-"""Rank-end selections and bounded lookups, against brute force."""
+"""Rank-end selections against brute force."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ridepulse.operators import bounded_broadcast, group_extremes, mark_rank_ends, top_per_group
+from ridepulse.operators import group_extremes, mark_rank_ends, top_per_group
 
 
 def dense_ends(values, top, bottom):
@@ -41,10 +41,3 @@ def test_group_extremes_and_top_per_group(spark, pairs):
         hi, lo = dense_ends(members, 1, 1)
         assert flags[i] == (v in hi, v in lo)
         assert (i in top2) == (v in dense_ends(members, 2, 1)[0])
-
-
-def test_bounded_broadcast_checks_size(spark):
-    small = spark.range(10)
-    assert "broadcast" in bounded_broadcast(small, max_rows=10)._jdf.queryExecution().logical().toString().lower()
-    big = bounded_broadcast(spark.range(11), max_rows=10)
-    assert "broadcast" not in big._jdf.queryExecution().logical().toString().lower()
