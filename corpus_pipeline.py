@@ -17,8 +17,13 @@ from ridepulse.session import job_folder
 
 
 def keep_high_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the classifier rejects; it learns from all labels of the folder."""
+    """Drop documents that the classifier rejects; it learns from all labels of the folder.
+
+    All documents stay if the labels teach it nothing: if there are none for these documents, or of one kind only.
+    """
     model = quality_classifier.fit_quality_model(docs, table(spark, sf_dir, "labels"))
+    if model.constant:
+        return docs
     scored = quality_classifier.score_quality(docs, model, score_col="_quality_score")
     return scored.where(F.col("_quality_score") >= DECISION).drop("_quality_score")
 

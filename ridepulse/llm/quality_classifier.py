@@ -75,6 +75,11 @@ class QualityModel:
     fitted: np.ndarray
     probability: np.ndarray
 
+    @property
+    def constant(self) -> bool:
+        """Whether all texts get the same score, as nothing was learned that tells them apart."""
+        return len(self.probability) == 1
+
     def features(self, statistics: np.ndarray) -> np.ndarray:
         x = np.clip((statistics - self.mean) / self.scale, -8, 8)
         waves = np.cos(x @ self.frequency + self.phase) * np.sqrt(2 / len(self.phase))
