@@ -57,8 +57,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     ``removed_col`` lists what was cut: ``start`` and ``end`` in characters of the original text, and
     ``first_id``, the document that keeps the passage. A document that only repeats others keeps its row
-    with an empty text. A NULL text stays NULL; rows that share an id count as one document; rows
-    without an id stay whole.
+    with an empty text. A NULL text stays NULL; rows that share id and text count as one document, rows
+    that share only the id as several; rows without an id stay whole.
     """
     if removed_col in docs.columns:
         raise ValueError(f"docs already has a column {removed_col}")
@@ -74,16 +74,19 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                         rows.append(row)
                         numbers.append(number)
                         digests.append(blake2b(" ".join(words).encode(), digest_size=16).digest())
-            yield pa.record_batch({"id": part["id"].take(pa.array(rows, pa.int32())),
+            at = pa.array(rows, pa.int32())
+            yield pa.record_batch({"id": part["id"].take(at), "version": part["version"].take(at),
                                    "unit": pa.array(numbers, pa.int32()), "digest": pa.array(digests, pa.binary())})
 
-    units = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-             .mapInArrow(digest, T.StructType([T.StructField("id", id_type), T.StructField("unit", T.IntegerType()),
-                                               T.StructField("digest", T.BinaryType())])))
-    originals = (units.groupBy("digest").agg(F.min(F.struct("id", "unit")).alias("first"), F.count("*").alias("n"))
+    version = F.xxhash64(text_col)  # tells apart the texts of rows that share an id
+    units = (docs.select(F.col(id_col).alias("id"), version.alias("version"), F.col(text_col).alias("text"))
+             .where("id is not null and text is not null")
+             .mapInArrow(digest, T.StructType([T.StructField("id", id_type), T.StructField("version", T.LongType()),
+                                               T.StructField("unit", T.IntegerType()), T.StructField("digest", T.BinaryType())])))
+    originals = (units.groupBy("digest").agg(F.min(F.struct("id", "version", "unit")).alias("first"), F.count("*").alias("n"))
                  .where("n > 1").select(F.col("digest").alias("_digest"), "first").checkpoint())
-    repeated = (units.join(originals, F.col("digest") == F.col("_digest")).where(F.struct("id", "unit") != F.col("first"))
-                .groupBy(F.col("id").alias("_dedup_id"))
+    repeated = (units.join(originals, F.col("digest") == F.col("_digest")).where(F.struct("id", "version", "unit") != F.col("first"))
+                .groupBy(F.col("id").alias("_dedup_id"), F.col("version").alias("_dedup_version"))
                 .agg(F.collect_list(F.struct("unit", F.col("first.id").alias("first_id"))).alias("_dedup_units")))
     span = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
                          T.StructField("first_id", id_type)])
@@ -104,4 +107,5 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             arrow_span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("first_id", part[id_col].type)])
             yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.list_(arrow_span))], names=schema.names)
 
-    return docs.join(repeated, F.col(id_col) == F.col("_dedup_id"), "left").drop("_dedup_id").mapInArrow(cut, schema)
+    same_row = (F.col(id_col) == F.col("_dedup_id")) & (version == F.col("_dedup_version"))
+    return docs.join(repeated, same_row, "left").drop("_dedup_id", "_dedup_version").mapInArrow(cut, schema)

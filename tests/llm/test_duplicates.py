@@ -59,6 +59,15 @@ def test_repeated_passage_stays_once_and_spans_point_into_the_original(spark):
     assert span.first_id == 0 and texts[1][:span.start] + texts[1][span.end:] == rows[1].text
 
 
+def test_rows_that_share_an_id_lose_only_their_own_repeated_passages(spark):
+    rng = random.Random(8)
+    first, *own = [sentence(rng, 20) for _ in range(5)]
+    texts = [first, f"{own[0]} {first}", f"{own[1]} {own[2]} {own[3]}", f"{own[3]} {first}"]
+    docs = spark.createDataFrame(list(zip([1, 2, 2, 3], texts)), "doc_id long, text string")
+    found = sorted((r.doc_id, r.text.strip()) for r in passage_dedup.remove_repeated_passages(docs).collect())
+    assert found == sorted([(1, first), (2, own[0]), (2, texts[2]), (3, "")])
+
+
 def test_odd_texts_survive_passage_removal(spark):
     docs = documents(spark, odd_texts())
     rows = passage_dedup.remove_repeated_passages(docs).collect()
