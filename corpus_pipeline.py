@@ -34,9 +34,17 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
+    """Keep the first document of every group of near-duplicates, and one of all rows with the same id and text.
+
+    Rows that share an id but not the text are documents of their own.
+    """
+    columns, key = docs.columns, "doc_id"
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        key = "_version"
+        docs = docs.dropDuplicates(["doc_id", "text"]).withColumn(
+            key, F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text"))))
+    groups = near_duplicates.near_duplicate_groups(docs, id_col=key)
+    return docs.join(groups.where(~F.col("kept")).select(key), key, "left_anti").select(columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,3 +18,14 @@ def test_all_documents_stay_when_labels_teach_nothing(spark, scratch, labels):
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
     kept = corpus_pipeline.keep_high_quality(spark, docs, scratch)
     assert kept.columns == docs.columns and sorted(kept.collect()) == sorted(docs.collect())
+
+
+def test_repeated_rows_stay_once_and_other_texts_of_their_id_stay(spark):
+    rng = random.Random(9)
+    a, b, c, d = (sentence(rng, 60) for _ in range(4))
+    rows = [(1, a), (1, a), (2, b), (2, c), (2, c), (3, f"{c} end"), (4, f"{a} end"), (4, d), (5, None), (5, None), (None, "x")]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string").repartition(4)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = [(r.doc_id, r.text) for r in kept.collect()]
+    assert len(found) == 6 and set(found) == {(1, a), (2, b), (2, c), (4, d), (5, None), (None, "x")}
