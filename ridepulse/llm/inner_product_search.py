@@ -53,14 +53,20 @@ def accumulate(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
 
 def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray,
                   k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best candidates of each query but itself, ties to the smaller id: query id, id, score."""
+    """The k best candidates of each query but itself, ties to the smaller id: query id, id, score.
+
+    Of rows that share an id, on either side, the highest score counts; a query id with several rows may get more than k.
+    """
     order = np.argsort(ids, kind="stable")
-    ids, candidates = ids[order], candidates[order]
+    candidates = candidates[order]
+    ids, begin = np.unique(ids[order], return_index=True)
     found = []
     for a in range(0, len(queries), QUERY_ROWS):
         rows = [accumulate(queries[a:a + QUERY_ROWS], candidates[b:b + SCORE_COLUMNS])
-                for b in range(0, len(ids), SCORE_COLUMNS)]
+                for b in range(0, len(candidates), SCORE_COLUMNS)]
         scores = np.concatenate(rows, axis=1)
+        if len(ids) < len(candidates):
+            scores = np.maximum.reduceat(scores, begin, axis=1)
         for query_id, score in zip(query_ids[a:a + QUERY_ROWS], scores):
             allowed = ids != query_id
             if k < len(ids) - 1:
@@ -70,7 +76,12 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, c
             at = np.flatnonzero(allowed)
             at = at[np.argsort(-score[at].astype(np.int64), kind="stable")][:k]
             found.append((np.full(len(at), query_id), ids[at], score[at].astype(np.int64)))
-    return tuple(np.concatenate(parts) for parts in zip(*found))
+    query, partner, score = (np.concatenate(parts) for parts in zip(*found))
+    order = np.lexsort((-score, partner, query))
+    query, partner, score = query[order], partner[order], score[order]
+    highest = np.ones(len(query), bool)
+    highest[1:] = (query[1:] != query[:-1]) | (partner[1:] != partner[:-1])
+    return query[highest], partner[highest], score[highest]
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
@@ -79,6 +90,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, id_col
 
     Vectors that are NULL or hold a NULL or non-finite component take no part; a shorter vector
     counts as 0 in the positions it lacks. Rows with the query's own id are never its candidates.
+    Rows that share an id are one query and one candidate, whose score is the highest of any of its rows.
     Queries and candidates meet in blocks of bounded size, so neither side is collected anywhere.
     """
     rows = (vectors.select(F.col(id_col).cast("long").alias("id"), quantised(vector_col, scale).alias("v"),

@@ -68,6 +68,21 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
+def test_search_ranks_an_id_with_several_rows_once(spark, monkeypatch):
+    monkeypatch.setattr(inner_product_search, "QUERY_ROWS", 2)
+    vectors = np.random.default_rng(2).integers(-9, 9, (60, 4)).astype(float)
+    ids = np.array([*range(40), *[0] * 8, *range(12)])  # copies of some ids with other vectors
+    rows = [(int(i), v.tolist()) for i, v in zip(ids, vectors)] * 2  # and every row twice
+    found = inner_product_search.top_inner_products(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 5 == 0, k=10, scale=1).collect()
+    want = []
+    for q in range(0, 40, 5):
+        scores = (vectors[ids == q] @ vectors.T).max(0)
+        best = sorted((-int(scores[ids == i].max()), i) for i in range(40) if i != q)[:10]
+        want += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
 def test_packing_places_every_token_once(spark):
     docs = documents(spark, odd_texts() + ["three short words"] * 30)
     rows = packing.pack_documents(docs, vocabulary("byte_bpe_50k.json"), capacity=64, keep_ids=True).collect()
