@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.llm import host_rules, inner_product_search, language_id, near_duplicates, packing, passage_dedup, piece_codec, quality_classifier, toxicity, warc
+from ridepulse.llm import (collocations, host_rules, inner_product_search, language_id, near_duplicates, packing, passage_dedup,
+                           piece_codec, quality_classifier, token_counts, toxicity, warc)
 from ridepulse.session import job_folder
 
 #: From this score on, a document counts as label 1.
@@ -107,3 +108,14 @@ def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of every document under links of 85 % shared three-word shingles."""
     return near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"), width=3, percent=85)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than 1024 tokens."""
+    counted = token_counts.count_tokens(table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language in the documents."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
