@@ -9,6 +9,7 @@ phrase the counts of its beginnings, its endings and its extensions by a word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ SPLITS = byte_set(b".,;:!?\n\v\f\r")
 FILTER_BITS = 1 << 27
 #: Runs of words that a task counts at once.
 COUNTED_AT_ONCE = 1 << 22
+#: Bytes of text per range of codes; the counts of one range are added up at once.
+RANGE_BYTES = 4 << 20
 
 
 class Pieces:
@@ -56,51 +59,68 @@ class Pieces:
         return pc.binary_join_element_wise(*columns, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
 
-def code_bits(codes: np.ndarray, bits: int) -> np.ndarray:
-    """The bit of the filter that stands for each code."""
-    return codes & np.uint64(bits - 1)
+class Codes(NamedTuple):
+    """How codes of word runs are shortened: to a range of ``range_bits`` and 32 bits within it.
 
+    Runs that share a shortened code are taken for one while the frequent ones are searched. That lets a few
+    rare ones through and drops none.
+    """
 
-def passing(filter_bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Whether each code may be frequent."""
-    bit = code_bits(codes, len(filter_bits) * 8)
-    return (filter_bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    range_bits: int
+    filter_bits: int
 
+    def short(self, codes: np.ndarray) -> np.ndarray:
+        return codes >> np.uint64(32 - self.range_bits)
 
-def run_counts(texts: DataFrame, widths: tuple[int, ...], pairs: Broadcast | None = None) -> DataFrame:
-    """Counts of word runs by ``code``, several per run; with ``pairs``, only of runs whose word pairs all pass it."""
+    def passing(self, filled: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Whether each code may be frequent by the filter."""
+        bit = self.short(codes) & np.uint64(self.filter_bits - 1)
+        return (filled[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
 
-        def counted() -> pa.RecordBatch:
-            codes, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.record_batch({"code": codes.view(np.int64), "n": n.astype(np.int64)})
+def packed_counts(codes: np.ndarray) -> pa.RecordBatch:
+    """Counts of shortened codes, one row per range."""
+    codes, n = np.unique(codes, return_counts=True)
+    ranges, starts = np.unique(codes >> np.uint64(32), return_index=True)
+    offsets = pa.py_buffer((4 * np.append(starts, len(codes))).astype(np.int32))
+    packed = [pa.Array.from_buffers(pa.binary(), len(ranges), [None, offsets, pa.py_buffer(values.astype(np.uint32))])
+              for values in (codes & np.uint64(0xFFFFFFFF), n)]
+    return pa.record_batch([pa.array(ranges.astype(np.int64)), *packed], names=["range", "codes", "n"])
+
 
+def frequent_runs(texts: DataFrame, widths: tuple[int, ...], least: int, coding: Codes, pairs: Broadcast | None = None) -> DataFrame:
+    """Shortened codes, as ``code``, that occur ``least`` times; with ``pairs``, only of runs whose word pairs all pass it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for part in text_slices(batches, "text"):
             pieces = Pieces(part)
             if pairs is not None:
                 first, code = pieces.runs(2)
                 frequent = np.zeros(len(pieces.code) + 1, np.int64)
-                frequent[first + 1] = passing(pairs.value, code)
+                frequent[first + 1] = coding.passing(pairs.value, code)
                 before = np.cumsum(frequent)  # frequent pairs that end at a word or earlier
             for width in widths:
                 first, code = pieces.runs(width)
                 if pairs is not None:
                     code = code[before[first + width - 1] - before[first] == width - 1]
-                held.append(code)
+                held.append(coding.short(code))
                 size += len(code)
             if size > COUNTED_AT_ONCE:
-                yield counted()
+                yield packed_counts(np.concatenate(held))
                 held, size = [], 0
-        if held:
-            yield counted()
-
-    return texts.mapInArrow(count, "code long, n long")
+        if size:
+            yield packed_counts(np.concatenate(held))
 
+    def add_up(table: pa.Table) -> pa.Table:
+        codes, n = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint32) for c in ("codes", "n"))
+        order = np.argsort(codes)
+        codes = codes[order]
+        starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+        kept = codes[starts][np.add.reduceat(n[order], starts, dtype=np.int64) >= least]
+        return pa.table({"code": kept.astype(np.int64) + (table["range"][0].as_py() << 32)})
 
-def frequent_codes(counts: DataFrame, least: int) -> DataFrame:
-    return counts.groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("code")
+    return texts.mapInArrow(count, "range long, codes binary, n binary").groupBy("range").applyInArrow(add_up, "code long")
 
 
 def code_filter(codes: DataFrame, bits: int) -> np.ndarray:
@@ -113,20 +133,20 @@ def code_filter(codes: DataFrame, bits: int) -> np.ndarray:
     return packed.view(np.uint8)
 
 
-def phrase_counts(texts: DataFrame, frequent: Broadcast, longest: int) -> DataFrame:
+def phrase_counts(texts: DataFrame, frequent: Broadcast, longest: int, coding: Codes) -> DataFrame:
     """Columns ``lang``, ``phrase``, ``words`` and ``n``: occurrences of runs that may be frequent, several rows each.
 
     The row without a phrase counts all words of its language.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text", 8 << 20):
+        for part in text_slices(batches, "text", 4 << 20):
             pieces = Pieces(part)
             totals = np.bincount(pieces.row, minlength=part.num_rows)
             yield pa.record_batch({"lang": part["lang"], "phrase": pa.array([""] * part.num_rows),
                                    "words": np.zeros(part.num_rows, np.int32), "n": totals.astype(np.int64)})
             for width in range(1, longest + 1):
                 first, code = pieces.runs(width)
-                kept = passing(frequent.value, code)
+                kept = coding.passing(frequent.value, code)
                 _, index, n = np.unique(code[kept], return_index=True, return_counts=True)
                 first = first[kept][index]
                 yield pa.record_batch({"lang": part["lang"].take(pa.array(pieces.row[first])), "phrase": pieces.phrases(first, width),
@@ -176,11 +196,13 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, covered_per
     work_root(spark)
     lang = F.coalesce(F.col(lang_col), F.lit("und"))
     texts = docs.select(F.col(text_col).alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("lang_code"))
-    short = frequent_codes(run_counts(texts, (1, 2)), least).checkpoint()
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    coding = Codes(min(32, (size // RANGE_BYTES).bit_length()), filter_bits)
+    short = frequent_runs(texts, (1, 2), least, coding).checkpoint()
     pairs = spark.sparkContext.broadcast(code_filter(short, filter_bits))
-    long = frequent_codes(run_counts(texts, tuple(range(3, longest + 1)), pairs), least)
+    long = frequent_runs(texts, tuple(range(3, longest + 1)), least, coding, pairs)
     frequent = spark.sparkContext.broadcast(code_filter(short.unionByName(long), filter_bits))
-    counts = (phrase_counts(texts, frequent, longest).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    counts = (phrase_counts(texts, frequent, longest, coding).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
               .where((F.col("n") >= least) | (F.col("words") == 0)).checkpoint())
     totals = counts.where("words = 0").select("lang", "n")
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
