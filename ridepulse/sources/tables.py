@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ridepulse.sources.schemas import SCHEMAS
 
+FOOTERS_AT_ONCE = 32
+
+#: The version of each table and schema that has passed its check.
+_checked: dict[tuple[str, str], tuple] = {}
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
@@ -35,39 +38,50 @@ def check_schema(found: StructType, declared: StructType, where: str) -> None:
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
-def files_lacking_columns(spark: SparkSession, files: list[str], names: list[str]) -> list[str]:
-    """Descriptions of files whose Parquet footer lacks one of ``names``; the footers are read by tasks."""
+def sample_files(spark: SparkSession, files: list[str]) -> list[str]:
+    """One file for each schema that is stored in the footers of ``files``, read through Spark's own file systems."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+
+    def stored_schema(file: str) -> str:
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(file), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return list(dict(zip(pool.map(stored_schema, files), files)).values())
+
+
+def partition_columns(file: str) -> list[str]:
+    """Columns whose values are in the folder names above ``file``, as in ``month=2025-01-01/part-0.parquet``."""
+    return [folder.partition("=")[0] for folder in unquote(file).split("/")[:-1] if "=" in folder]
 
-    def lacking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for file in batch["file"].to_pylist():
-                store, path = fs.FileSystem.from_uri(file)
-                with store.open_input_file(path) as content:
-                    missing = sorted(set(names) - set(pq.read_schema(content).names))
-                if missing:
-                    found.append(f"missing column {', '.join(missing)} in {file}")
-            yield pa.record_batch({"problem": pa.array(found, pa.string())})
 
-    table = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 200))
-    return [r.problem for r in table.mapInArrow(lacking, "problem string").limit(5).collect()]
+def table_version(spark: SparkSession, path: str, files: list[str]) -> tuple:
+    """Changes when the table at ``path`` gets or loses files, or is a single file that is replaced."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = root.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(root)
+    return len(files), hash(frozenset(files)), status.getModificationTime(), status.getLen()
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a table with a declared schema and no inference.
+    """Read a table with a declared schema and no inference, partitioned or not.
 
-    The stored schema of every file is checked first (for Parquet this reads only
-    footers), because a declared schema alone would turn a missing column into NULLs.
+    A declared schema alone would turn a missing column into NULLs and convert some types. So every Parquet file's
+    own schema is checked first, from its footer, once for each version of a table that this process reads.
     """
+    table = spark.read.schema(schema).format(fmt).load(path).select(*schema.names)
     if fmt == "parquet":
-        stored = spark.read.parquet(path)
-        check_schema(stored.schema, schema, path)
-        files = stored.inputFiles()
-        if len(files) > 1:
-            problems = files_lacking_columns(spark, files, schema.names)
-            if problems:
-                raise SchemaMismatch(f"{path}: " + "; ".join(problems))
-    return spark.read.schema(schema).format(fmt).load(path)
+        files = table.inputFiles()
+        version = table_version(spark, path, files)
+        if _checked.get((path, schema.simpleString())) != version:
+            for file in sample_files(spark, files):
+                in_folders = partition_columns(file)
+                check_schema(spark.read.parquet(file).schema, StructType([f for f in schema if f.name not in in_folders]), file)
+            _checked[path, schema.simpleString()] = version
+    return table
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:

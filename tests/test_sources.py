@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridepulse import jobs
 from ridepulse.plans import revenue, runs
 from ridepulse.sources import MAIN_TABLES, SCHEMAS, TARGET_TABLES, load_catalog_tables, read_table
+from ridepulse.sources import tables
 from ridepulse.sources.tables import SchemaMismatch, table_path
 
 
@@ -64,6 +65,49 @@ def test_read_fails_when_one_file_lacks_a_column(spark, small_dir, scratch):
         read_table(spark, folder, SCHEMAS["fact_trips"])
 
 
+@pytest.mark.parametrize(("column", "kind"), [("passenger_rating", "short"), ("fare_amount", "int"), ("fare_amount", "decimal(10,2)"),
+                                              ("trip_id", "binary"), ("date", "timestamp")])
+def test_read_fails_when_one_file_stores_another_type(spark, small_dir, scratch, column, kind):
+    trips = spark.read.parquet(table_path(spark, small_dir, "fact_trips")).limit(20)
+    folder = os.path.join(scratch, "retyped")
+    trips.write.parquet(folder)
+    assert read_table(spark, folder, SCHEMAS["fact_trips"]).count() == 20
+    trips.withColumn(column, F.col(column).cast(kind)).write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch, match=f"column {column} is"):
+        read_table(spark, folder, SCHEMAS["fact_trips"])
+
+
+@pytest.mark.parametrize("columns", [["city_id"], ["date"], ["passenger_type", "passenger_rating"]])
+def test_partitioned_tables_load(spark, small_dir, scratch, columns):
+    trips = read_table(spark, table_path(spark, small_dir, "fact_trips"), SCHEMAS["fact_trips"]).limit(300)
+    folder = os.path.join(scratch, "by=folder")
+    trips.write.partitionBy(*columns).parquet(folder)
+    stored = read_table(spark, folder, SCHEMAS["fact_trips"])
+    assert stored.schema == trips.schema
+    assert sorted(map(str, stored.collect())) == sorted(map(str, trips.collect()))
+
+
+def test_footers_are_read_once_per_version(spark, small_dir, scratch, monkeypatch):
+    checks = []
+    monkeypatch.setattr(tables, "sample_files", lambda spark, files: checks.append(len(files)) or files[:1])
+    trips = spark.read.parquet(table_path(spark, small_dir, "fact_trips")).limit(20)
+    folder = os.path.join(scratch, "growing")
+    trips.write.parquet(folder)
+    for _ in range(3):
+        read_table(spark, folder, SCHEMAS["fact_trips"])
+    trips.write.mode("append").parquet(folder)
+    assert read_table(spark, folder, SCHEMAS["fact_trips"]).count() == 40
+    assert checks == [1, 2]
+
+
+def test_any_store_that_spark_reads_will_do(spark, small_dir, scratch):
+    """A store that only Hadoop's classes know; its tables of several files load too."""
+    conf = spark._jsc.hadoopConfiguration()
+    conf.set("fs.viewfs.mounttable.rides.link./data", f"file://{scratch}")
+    spark.read.parquet(table_path(spark, small_dir, "fact_trips")).repartition(3).write.parquet(os.path.join(scratch, "fact_trips"))
+    assert read_table(spark, "viewfs://rides/data/fact_trips", SCHEMAS["fact_trips"]).count() > 0
+
+
 def test_tables_are_found_by_uri_and_in_two_catalog_databases(spark, small_dir):
     want = sorted(map(str, jobs.city_fare_summary(spark, small_dir).collect()))
     assert sorted(map(str, jobs.city_fare_summary(spark, f"file://{small_dir}").collect())) == want
