@@ -59,6 +59,29 @@ def ratio_half_up(num: Column | int, den: Column | int, scale: int = 2,
     return F.when(d != 0, value)
 
 
+def fraction_difference(num1: Column, den1: Column, num2: Column, den2: Column) -> Column:
+    """``num1 / den1 - num2 / den2`` rounded half away from zero to an integer, as ``decimal(38,0)``.
+
+    All four are integral. Each quotient is split into its floor and a remainder, so only remainders meet on the
+    common denominator: exact as long as ``den1 * den2`` and the numerators stay below 10**37. NULL when a
+    denominator is 0 or any side is NULL.
+    """
+    whole = lambda c: c.cast("decimal(38,0)")
+
+    def split(num: Column, den: Column) -> tuple[Column, Column, Column]:
+        n, d = whole(F.when(den < 0, -num).otherwise(num)), whole(F.abs(den))
+        return int_div(n, d), whole(F.pmod(n, d)), d
+
+    floor1, rest1, d1 = split(num1, den1)
+    floor2, rest2, d2 = split(num2, den2)
+    common = whole(d1 * d2)
+    rest = whole(rest1 * d2) - whole(rest2 * d1)  # strictly between -common and common
+    below = whole(floor1 - floor2 - F.when(rest < 0, 1).otherwise(0))
+    twice = whole((rest + F.when(rest < 0, common).otherwise(whole(F.lit(0)))) * F.lit(2))
+    up = F.when(below < 0, twice > common).otherwise(twice >= common)
+    return F.when((den1 != 0) & (den2 != 0), whole(below + F.when(up, 1).otherwise(0)))
+
+
 def ratio_key(num: Column | int, den: Column | int) -> Column:
     """An exact sort and equality key for the ratio ``num / den``.
 

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import os
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridepulse.plans import dashboard, demand, forecast, passengers, quality, ratings, revenue, runs, sketches, targets
+from ridepulse.plans import (consistency, cube, dashboard, demand, forecast, passengers, quality, ratings, reconciliation,
+                             restatement, revenue, revenue_drivers, runs, sketches, targets)
 from ridepulse.session import job_folder
-from ridepulse.sources import load_tables
+from ridepulse.sources import load_catalog_tables, load_tables, register_catalog_tables
 
 
 def city_fare_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,3 +261,32 @@ def trips_quality_split(spark: SparkSession, data_dir: str, out_dir: str | None
 def monthly_trip_target_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return forecast.monthly_trip_target_forecast(t.trips, t.trip_targets, t.cities)
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return revenue_drivers.revenue_change_drivers(t.trips, t.cities)
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return cube.dashboard_cube(t.trips, t.cities)
+
+
+def passenger_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return reconciliation.passenger_source_reconciliation(t.trips, t.summary, t.distribution)
+
+
+def trips_restatement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the repaired trips under ``out_dir``; returns monthly figures before and after the repair."""
+    t = load_tables(spark, data_dir)
+    return restatement.trips_restatement(t.trips, t.cities, os.path.join(_run_folder(spark, "trips_restatement", out_dir), "trips"))
+
+
+def catalog_target_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the tables in two catalog databases of their own and read them by name."""
+    folder = f"{zlib.crc32(data_dir.encode()):08x}"
+    main_db, targets_db = f"rides_{folder}", f"rides_{folder}_targets"
+    register_catalog_tables(spark, data_dir, main_db, targets_db)
+    return consistency.target_consistency(load_catalog_tables(spark, main_db, targets_db))

@@ -1,9 +1,10 @@
 """Table helpers with no ride-specific names: rank ends, shares, folds."""
 
 from ridepulse.operators.ranking import group_extremes, mark_rank_ends, top_per_group
+from ridepulse.operators.runs import longest_runs
 from ridepulse.operators.shares import grand_total, share_of_group
 
 __all__ = [
-    "group_extremes", "mark_rank_ends", "top_per_group",
+    "group_extremes", "longest_runs", "mark_rank_ends", "top_per_group",
     "grand_total", "share_of_group",
 ]

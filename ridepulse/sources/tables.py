@@ -11,7 +11,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ridepulse.sources.schemas import SCHEMAS
+from ridepulse.session import job_folder
+from ridepulse.sources.schemas import SCHEMAS, TARGET_TABLES
 
 FOOTERS_AT_ONCE = 32
 
@@ -108,7 +109,7 @@ class RideTables:
     catalog: bool = False
 
     def _read(self, name: str) -> DataFrame:
-        folder = self.targets_dir if name.startswith(("monthly_target", "city_target")) else self.main_dir
+        folder = self.targets_dir if name in TARGET_TABLES else self.main_dir
         if self.catalog:
             stored = self.spark.table(f"{folder}.{name}")
             check_schema(stored.schema, SCHEMAS[name], f"{folder}.{name}")
@@ -152,3 +153,16 @@ def load_tables(spark: SparkSession, main_dir: str, targets_dir: str | None = No
 def load_catalog_tables(spark: SparkSession, main_db: str = "default", targets_db: str = "targets_db") -> RideTables:
     """Bundle the ride tables of two catalog databases; the reports take them like tables in folders."""
     return RideTables(spark, main_db, targets_db, catalog=True)
+
+
+def register_catalog_tables(spark: SparkSession, folder: str, main_db: str, targets_db: str) -> None:
+    """Name the ride tables of ``folder`` in two catalog databases; the files stay where they are.
+
+    Databases and tables that exist already are left as they are.
+    """
+    for db in (main_db, targets_db):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{job_folder(spark, 'catalog', db)}'")
+    for name in SCHEMAS:
+        table = f"{targets_db if name in TARGET_TABLES else main_db}.{name}"
+        if not spark.catalog.tableExists(table):
+            spark.catalog.createTable(table, path=table_path(spark, folder, name), source="parquet")
