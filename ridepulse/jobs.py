@@ -12,8 +12,8 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridepulse.plans import (consistency, cube, dashboard, demand, forecast, passengers, quality, ratings, reconciliation,
-                             restatement, revenue, revenue_drivers, runs, sketches, targets)
+from ridepulse.plans import (consistency, cube, daily_forecast, dashboard, demand, forecast, passengers, pricing, quality, ratings, reconciliation,
+                             restatement, revenue, revenue_drivers, runs, segments, sketches, targets)
 from ridepulse.session import job_folder
 from ridepulse.sources import load_catalog_tables, load_tables, register_catalog_tables
 
@@ -290,3 +290,18 @@ def catalog_target_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     main_db, targets_db = f"rides_{folder}", f"rides_{folder}_targets"
     register_catalog_tables(spark, data_dir, main_db, targets_db)
     return consistency.target_consistency(load_catalog_tables(spark, main_db, targets_db))
+
+
+def city_fare_formula(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return pricing.city_fare_formula(t.trips, t.cities)
+
+
+def city_demand_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return segments.city_demand_segments(t.trips, t.cities)
+
+
+def city_daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return daily_forecast.city_daily_demand_forecast(t.trips, t.cities)
