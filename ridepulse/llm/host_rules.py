@@ -1,10 +1,10 @@
-"""Quality rules that listen to the host: strict where most of a host's documents fail, lenient elsewhere.
+"""Quality rules that listen to the host: lenient where a host's documents fail less often than usual.
 
 Each document is measured against fixed rules. The failures are added up by host, and each
 host's failure rate is shrunk towards the rate of all hosts by a beta prior fitted to the
-hosts themselves, so a host with few documents is not judged by chance. On a host whose
-shrunk rate is high, failing any rule removes a document; elsewhere only the base rules do.
-A document that passes every rule is always kept.
+hosts themselves, so a host with few documents is not judged by chance. A host whose shrunk
+rate is well below that of the whole corpus is trusted: there only the base rules remove a
+document. On all others, failing any rule does. A document that passes every rule is always kept.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ MOST_REPEATED_WORDS = 0.3
 MOST_SYMBOLS_PER_WORD = 0.1
 MOST_DUPLICATE_LINES = 0.3
 WORD_CHARS = (3.0, 10.0)
+#: A host is trusted if its failure rate is below this share of the corpus's.
+TRUSTED = 0.75
 #: Hosts that are sent to every executor; more are joined by a shuffle.
 MOST_BROADCAST = 100_000
 
@@ -96,30 +98,33 @@ def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             .withColumn("base_failed", breaks_base_rules()).withColumn("failed", breaks_any_rule()))
 
 
-def host_verdicts(measured: DataFrame, most_failures: float = 0.3) -> DataFrame:
+def host_verdicts(measured: DataFrame, trusted: float = TRUSTED) -> DataFrame:
     """Per host: documents, failures, shrunk failure rate, and whether the host is held to every rule.
 
     ``measured`` has ``host`` and ``failed``. The prior's mean is the mean of the hosts' rates and its
-    weight follows from their variance (method of moments), between 2 and 1000 documents.
+    weight follows from their variance (method of moments), between 2 and 1000 documents. Hosts are compared with
+    the failure rate of all documents together, so the verdict adapts to the corpus.
     """
     hosts = measured.groupBy("host").agg(F.count("*").alias("n_docs"), F.sum(F.col("failed").cast("long")).alias("n_failed"))
     rate = F.col("n_failed") / F.col("n_docs")
-    found = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("spread")).first()
+    found = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("spread"),
+                      (F.sum("n_failed") / F.sum("n_docs")).alias("usual")).first()
     mean, spread = found["mean"] or 0.0, found["spread"] or 0.0
     weight = min(1000.0, max(2.0, mean * (1 - mean) / spread - 1)) if spread > 0 else 1000.0
     shrunk = (F.col("n_failed") + F.lit(mean * weight)) / (F.col("n_docs") + F.lit(weight))
-    return hosts.withColumn("failure_rate", shrunk).withColumn("strict", F.col("failure_rate") > most_failures)
+    return hosts.withColumn("failure_rate", shrunk).withColumn("strict", F.col("failure_rate") >= trusted * (found["usual"] or 0.0))
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                    most_failures: float = 0.3) -> DataFrame:
+                    trusted: float = TRUSTED) -> DataFrame:
     """Measures and verdict of every document: ``base_failed``, ``failed`` (any rule), ``strict_host``, ``kept``.
 
+    ``kept`` documents pass the base rules, and all rules unless their host is trusted.
     Documents without a host form one group. An id that occurs on several rows has as many rows in the result.
     """
     work_root(docs.sparkSession)
     measured = measure_texts(docs, id_col, text_col, host_col).checkpoint()
-    verdicts = host_verdicts(measured, most_failures).select(F.col("host").alias("_host"), F.col("strict"))
+    verdicts = host_verdicts(measured, trusted).select(F.col("host").alias("_host"), F.col("strict"))
     return (measured.join(verdicts, F.col("host").eqNullSafe(F.col("_host")), "left").drop("_host")
             .withColumn("strict_host", F.coalesce("strict", F.lit(False))).drop("strict")
             .withColumn("kept", ~F.col("base_failed") & ~(F.col("strict_host") & F.col("failed")))
@@ -127,14 +132,14 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_good_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                        most_failures: float = 0.3) -> DataFrame:
+                        trusted: float = TRUSTED) -> DataFrame:
     """The rows of ``docs`` that ``judge_documents`` keeps, with all their columns.
 
     The texts are measured once for the hosts and once more for the decision, which costs less than
     moving them to a join. The strict hosts are broadcast up to MOST_BROADCAST of them.
     """
     measured = measure_texts(docs, id_col, text_col, host_col)
-    strict = host_verdicts(measured, most_failures).where("strict").select(F.col("host").alias("_strict")).checkpoint()
+    strict = host_verdicts(measured, trusted).where("strict").select(F.col("host").alias("_strict")).checkpoint()
     if strict.count() <= MOST_BROADCAST:
         strict = F.broadcast(strict)
     fields = [T.StructField(f"_{i}", f.dataType) for i, f in enumerate(docs.schema.fields)]
