@@ -14,6 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has columns ``a`` and ``b`` of one orderable type, in any direction; loops, copies and NULLs do
     no harm. Each round hangs the larger neighbours of every node, then the smaller ones, on the smallest
     node next to it, until only stars are left; the number of rounds grows with the logarithm of the nodes.
+    The smallest neighbours are written before they are joined, so that the edges of a hub can be split over tasks.
     """
     work_root(edges.sparkSession)
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
@@ -24,10 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = state(edges)
     while before[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy(F.col("a").alias("n")).agg(F.least(F.col("n"), F.min("b")).alias("least"))
+        least = both.groupBy(F.col("a").alias("n")).agg(F.least(F.col("n"), F.min("b")).alias("least")).checkpoint()
         edges = (both.join(least, F.col("a") == F.col("n")).where("b > a")
                  .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
-        least = edges.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("least"))
+        least = edges.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("least")).checkpoint()
         joined = edges.join(least, F.col("a") == F.col("n"))
         edges = (joined.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
                  .unionByName(least.select(F.col("n").alias("a"), F.col("least").alias("b"))).distinct().checkpoint())

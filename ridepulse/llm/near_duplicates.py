@@ -7,9 +7,10 @@ most, so each chunk is indexed once for every code that may be wrong, and no pai
 threshold is missed. The threshold follows from the similarity asked for.
 
 Documents with equal sets are one node from the start. All that share an index key meet in
-the group of the key's smallest document; there, links are confirmed on the full sets. Groups
-are compared in pairs of blocks of bounded size, each of which returns the links of a
-spanning forest, so neither the work of a task nor the result grows with a group's square.
+the group of the key's smallest document, its hub; there, links are confirmed on the full sets.
+A large group is compared in blocks of bounded size. Each block holds the hub, and what is
+linked to it there needs no further comparison. Only documents that are left over are compared
+with the other blocks. So a group of copies costs as much as it has members.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,9 +89,11 @@ def index_keys(found: np.ndarray) -> np.ndarray:
     return np.column_stack(keys).view(np.int64)
 
 
-def forest_of_links(cell: np.ndarray, texts: pa.Array, width: int, percent: int) -> list[tuple[int, int]]:
+def forest_of_links(cell: np.ndarray, texts: pa.Array, width: int, percent: int) -> tuple[list[tuple[int, int]], list[int]]:
     """Pairs of positions that connect all texts linked within their cell, at most one pair per text.
 
+    Also the smallest position that each text is connected to.
+
     ``cell`` is sorted. Two texts are linked if their shared shingles are ``percent`` % or more of all theirs.
     """
     block = TextBlock(texts)
@@ -123,7 +127,7 @@ def forest_of_links(cell: np.ndarray, texts: pa.Array, width: int, percent: int)
             if a != b:
                 root[max(a, b)] = min(a, b)
                 links.append((i, j))
-    return links
+    return links, [find(i) for i in range(block.rows)]
 
 
 def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -185,9 +189,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
             table = table.combine_chunks()
             if not table.num_rows:
                 continue
-            member = table["member"].chunk(0)
-            pairs = forest_of_links(table["cell"].to_numpy(), table["text"].chunk(0), width, percent)
-            yield pa.record_batch({n: member.take(pa.array([p[k] for p in pairs], pa.int32())) for k, n in enumerate("ab")})
+            member, hub = table["member"].chunk(0), table["hub"].chunk(0)
+            pairs, connected = forest_of_links(table["cell"].to_numpy(), table["text"].chunk(0), width, percent)
+            links = [member.take(pa.array([p[k] for p in pairs], pa.int32())) for k in (0, 1)]
+            yield pa.record_batch([*links, pa.nulls(len(pairs), hub.type)], names=["a", "b", "hub"])
+            if hub.null_count < len(hub):  # only large groups name their hub
+                cells = table["cell"].to_numpy()
+                hubs = np.flatnonzero(pc.fill_null(pc.equal(member, hub), False).to_numpy(zero_copy_only=False))
+                settled = {(cells[i], connected[i]) for i in hubs.tolist()}
+                left = [i for i in np.flatnonzero(hub.is_valid().to_numpy(zero_copy_only=False)).tolist()
+                        if (cells[i], connected[i]) not in settled]
+                left = pa.array(left, pa.int32())
+                yield pa.record_batch([member.take(left), pa.nulls(len(left), member.type), hub.take(left)], names=["a", "b", "hub"])
 
     signed = texts.mapInArrow(sign, f"id {kind}, n_shingles long, set_a long, set_b long, signature binary").checkpoint()
     nodes = (signed.where("n_shingles > 0 and id is not null").groupBy("set_a", "set_b", "n_shingles")
@@ -200,18 +213,36 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
              .where("_blocks > 1").checkpoint())
     if large.count() <= MOST_BROADCAST:
         large = F.broadcast(large)
-    blocks = F.coalesce("_blocks", F.lit(1))
-    cells = (members.join(large, F.col("hub") == F.col("_hub"), "left")
-             .select("hub", "member", F.pmod(F.xxhash64("member"), blocks).alias("own"),
-                     F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
-             .select("member", F.xxhash64("hub", F.least("own", "with"), F.greatest("own", "with")).alias("cell")))
-    links = (cells.join(texts, F.col("member") == F.col("id")).select("cell", "member", "text")
-             .repartition("cell").sortWithinPartitions("cell").mapInArrow(link, f"a {kind}, b {kind}"))
+
+    def compare(cells: DataFrame) -> DataFrame:
+        """Links within cells, columns ``a`` and ``b``; and without ``b``, members that are not linked to their ``hub``."""
+        return (cells.join(texts, F.col("member") == F.col("id")).select("cell", "member", "hub", "text")
+                .repartition("cell").sortWithinPartitions("cell").mapInArrow(link, f"a {kind}, b {kind}, hub {kind}").checkpoint())
+
+    blocks, block = F.coalesce("_blocks", F.lit(1)), F.pmod(F.xxhash64("member"), F.coalesce("_blocks", F.lit(1)))
+    everywhere = F.sequence(F.lit(0).cast("long"), blocks.cast("long") - 1)
+    placed = members.join(large, F.col("hub") == F.col("_hub"), "left")
+    found = compare(placed.select(
+        "member", F.col("_hub").alias("hub"), F.explode(F.when(F.col("member") == F.col("hub"), everywhere).otherwise(F.array(block.cast("long")))).alias("block"),
+        F.col("hub").alias("group")).select("member", "hub", F.xxhash64("group", "block").alias("cell")))
+    links = found.where("b is not null").select("a", "b")
+    left = found.where("b is null").select(F.col("hub").alias("_left_hub"), F.col("a").alias("_left")).distinct()
+    if not left.isEmpty():
+        left_blocks = left.groupBy("_left_hub").agg(F.ceil(F.count("*") / BLOCK).alias("_left_blocks"))
+        groups = placed.join(left_blocks, F.col("hub") == F.col("_left_hub")).drop("_left_hub")
+        each = F.sequence(F.lit(0).cast("long"), F.col("_left_blocks").cast("long") - 1)
+        own_left = F.pmod(F.xxhash64("member", F.lit(1)), F.col("_left_blocks")).cast("long")
+        with_left = groups.select("member", "hub", block.cast("long").alias("block"), F.explode(each).alias("other"))
+        lefts = (groups.join(left, (F.col("hub") == F.col("_left_hub")) & (F.col("member") == F.col("_left")))
+                 .select("member", "hub", F.explode(everywhere).alias("block"), own_left.alias("other")))
+        cells = with_left.unionByName(lefts).select("member", F.lit(None).cast(kind).alias("hub"),
+                                                    F.xxhash64("hub", "block", "other").alias("cell")).distinct()
+        links = links.unionByName(compare(cells).select("a", "b"))
     components = connected_components(links)
-    placed = (nodes.join(components, nodes.node == components.node, "left")
+    grouped = (nodes.join(components, nodes.node == components.node, "left")
               .select(F.col("set_a").alias("_a"), F.col("set_b").alias("_b"), F.col("n_shingles").alias("_n"),
                       F.coalesce("component", nodes.node).alias("component")))
     same_set = (F.col("set_a") == F.col("_a")) & (F.col("set_b") == F.col("_b")) & (F.col("n_shingles") == F.col("_n"))
-    return (signed.join(placed, same_set & F.col("id").isNotNull(), "left")
+    return (signed.join(grouped, same_set & F.col("id").isNotNull(), "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
             .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))

@@ -41,6 +41,18 @@ def test_groups_equal_brute_force(spark, monkeypatch):
     assert near_duplicates.near_duplicate_groups(documents(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_large_groups_are_copied_no_more_often_than_they_have_members(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    compared = spark.sparkContext.accumulator(0)
+    forest = near_duplicates.forest_of_links
+    monkeypatch.setattr(near_duplicates, "forest_of_links", lambda cell, *rest: compared.add(len(cell)) or forest(cell, *rest))
+    words = sentence(random.Random(9), 200).split()
+    texts = [" ".join([*words, f"copy{i}"]) for i in range(320)]
+    rows = near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
+    assert {r.component_id for r in rows} == {0}
+    assert len(texts) <= compared.value < 1.2 * len(texts)
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (200, 201), (201, 200), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
@@ -83,7 +95,7 @@ def plain_measures(text: str | None) -> tuple[int, ...]:
             len(lines) - len(set(lines)), len(again))
 
 
-def test_measures_equal_plain_counts_and_only_strict_hosts_lose_documents(spark):
+def test_measures_equal_plain_counts_and_equal_documents_depend_on_their_host(spark):
     rng = random.Random(6)
     line = sentence(rng, 9)
     texts = [t for t in odd_texts() if len(t or "") < 1000] + [f"{line}\n{line}\nx # y\n", " ".join([line] * 3), "a b " * 20]
@@ -94,5 +106,5 @@ def test_measures_equal_plain_counts_and_only_strict_hosts_lose_documents(spark)
     rows = [(i, f"{symbols} {i}" if i < 60 or i == 100 else f"{good} {i}", "bad" if i < 80 else "fine") for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     kept = {r.doc_id for r in host_rules.judge_documents(docs).where("kept").collect()}
-    assert kept == set(range(60, 200))
+    assert kept == set(range(60, 200))  # 100 has the text of those that go, on the host where few documents fail
     assert {r.doc_id for r in host_rules.keep_good_documents(docs).collect()} == kept
