@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ INSIDE = re.compile(f"[^{SPACE}]{SPACE}|[{LETTERS}][{MARKS}]")
 MOST_KNOWN = 400_000
 #: Characters that are indexed at once.
 BATCH_CHARS = 1_000_000
+#: Up to this place, all words are encoded at once, one character after the other; the rest of longer words follows alone.
+ALL_AT_ONCE = 256
 
 
 class PieceCodec:
@@ -107,6 +110,38 @@ class PieceCodec:
             at, first, second, limit = at[going], first[going], second[going], limit[going]
         return apart
 
+    @cached_property
+    def _merges(self) -> dict[int, int]:
+        return dict(zip(self.pair_keys.tolist(), self.pair_ranks.tolist()))
+
+    def _pair_stays(self, first: int, second: int) -> bool:
+        """``stay_apart`` for one pair."""
+        limit = len(self.lengths)
+        while self._merges.get(first << 32 | second, limit) >= limit:
+            inner_first, inner_second = int(self.right[first]), int(self.left[second])
+            if inner_first == first and inner_second == second:
+                return True
+            if inner_first != first and (inner_second == second or first > second):
+                first, limit = inner_first, first
+            else:
+                second, limit = inner_second, second + 1
+        return False
+
+    def _relax(self, last: np.ndarray, start: np.ndarray, piece: np.ndarray) -> None:
+        """Fill ``last`` from edges sorted by their end, one by one: the far ends of the few long words."""
+        held, lengths, known = last.tolist(), self.lengths.tolist(), {}
+        for at, new in zip(start.tolist(), piece.tolist()):
+            previous = held[at]
+            if previous >= 0:
+                pair = previous << 32 | new
+                fits = known.get(pair)
+                if fits is None:
+                    fits = known[pair] = self._pair_stays(previous, new)
+                if not fits:
+                    continue
+            held[at + lengths[new]] = new
+        last[:] = held
+
     def occurrences(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and piece of every occurrence, by binary search in the suffix array of ``text``."""
         # Order the suffixes by their first three characters, then by 6, 12, 24.
@@ -152,11 +187,13 @@ class PieceCodec:
         # The last piece of the text up to each position. A word starts afresh, and so does what follows a
         # character that no piece holds.
         last = np.full(len(text) + 1, -1)
-        for a, b in zip(cuts, cuts[1:]):
+        for a, b in zip(cuts[:ALL_AT_ONCE + 1], cuts[1:ALL_AT_ONCE + 1]):
             previous, new = last[start[a:b]], piece[a:b]
             fits = previous < 0
             fits[~fits] = self.stay_apart(previous[~fits], new[~fits])
             last[start[a:b][fits] + self.lengths[new[fits]]] = new[fits]
+        if len(cuts) > ALL_AT_ONCE + 1:
+            self._relax(last, start[cuts[ALL_AT_ONCE]:], piece[cuts[ALL_AT_ONCE]:])
         # Walk back from the end of every word at once; ``used`` marks where the pieces of its encoding end.
         used, at, first = np.zeros(len(text) + 1, bool), begins + lengths, begins
         while len(at):
@@ -180,12 +217,12 @@ class PieceCodec:
     def encode_spaces(self, count: int) -> list[int]:
         """Ids of a run of spaces: pairs merge from the left while a run of their length is a piece."""
         if count not in self.runs:
-            parts = [1] * count
-            while True:
-                at = next((i for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.spaces), None)
-                if at is None:
-                    break
-                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            parts: list[int] = []
+            for _ in range(count):  # no two neighbours in ``parts`` merge, so only the last can
+                part = 1
+                while parts and parts[-1] + part in self.spaces:
+                    part += parts.pop()
+                parts.append(part)
             self.runs[count] = [self.spaces[n] for n in parts]
         return self.runs[count]
 

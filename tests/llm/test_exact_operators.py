@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from hashlib import sha256
 
@@ -111,6 +112,17 @@ def test_tokenizer_and_piece_ids_equal_the_libraries():
     assert [codec.decode(e) for e in encoded] == texts
 
 
+def test_very_long_words_and_runs_of_spaces():
+    rng = random.Random(2)
+    pieces, codec = SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model")), PieceCodec(vocabulary("piece_bpe_32k.model"))
+    texts = ["a" * 300_000, "".join(rng.choices("etaoinshr", k=300_000)), "x" + " " * 300_000 + "y", " " * 1001, "abc日本" * 3000]
+    assert [e.tolist() for e in codec.encode(texts)] == pieces.encode(texts)
+    library, own = Tokenizer.from_file(vocabulary("byte_bpe_50k.json")), TextEncoder(vocabulary("byte_bpe_50k.json"))
+    library.encode_special_tokens = True
+    spaces = "x" + " " * 2_000_000 + "y <|endoftext|>"
+    assert own.encode(spaces).tolist() == library.encode(spaces, add_special_tokens=False).ids
+
+
 def test_pieces_of_odd_rows(spark):
     docs = documents(spark, odd_texts())
     rows = {r.doc_id: r for r in encode_pieces(docs, vocabulary("piece_bpe_32k.model")).collect()}
