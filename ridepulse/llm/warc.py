@@ -58,7 +58,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
     Of pages with equal payloads of at least ``least_revisit`` bytes, the one with the smallest id is the
     response and the others revisit it. A NULL body is an empty payload. ``folder`` is a new folder that all
-    executors share, as a path or a URI that pyarrow can write to. Files appear under their names only when
+    executors share, as a path or a URI of a store that pyarrow can write to; ``s3a`` counts as ``s3``. Files appear under their names only when
     complete, and a repeated task writes the same ones again.
     """
     dictionary = train_dictionary(pages, id_col, body_col)
@@ -66,15 +66,17 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(body_col), F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
-    first = (rows.where(F.octet_length("payload") >= least_revisit).groupBy(F.col("digest").alias("_digest"))
-             .agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    records = (rows.join(first, F.col("digest") == F.col("_digest"), "left")
-               .select("id", "url", "payload", "digest", F.expr("nullif(first, id)").alias("refers_to"))
+    # Copies are told by ids and digests alone; the payloads move by page id, however many are equal.
+    digests = rows.where(F.octet_length("payload") >= least_revisit).select(F.col("id").alias("_id"), F.col("digest").alias("_digest"))
+    first = digests.groupBy("_digest").agg(F.min("_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = digests.join(first, "_digest").where("_id != refers_to").distinct()
+    records = (rows.join(revisits, (F.col("id") == F.col("_id")) & (F.col("digest") == F.col("_digest")), "left")
+               .select("id", "url", "payload", "digest", "refers_to")
                .sortWithinPartitions("id"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        place, root = fs.FileSystem.from_uri(folder)
+        place, root = fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
         place.create_dir(root, recursive=True)
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         packer = zstandard.ZstdCompressor(level=3, dict_data=shared, write_checksum=True)
