@@ -61,11 +61,9 @@ def fit_language_model(docs: DataFrame, lang_col: str = "lang", id_col: str = "d
     Each language keeps its ``max_words`` most frequent words and ``max_grams`` n-grams, which
     bounds the model. Counts are summed by task before they are shuffled.
     """
-    known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    ids = known.select(F.col(id_col).alias("_id"))
-    chosen = F.broadcast(bounded_sample(ids, "_id", max_rows).distinct())
-    sample = known.join(chosen, F.col(id_col) == F.col("_id"), "left_semi").select(
-        F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna(subset=["text", "lang"])
+    chosen = F.broadcast(bounded_sample(known.select(F.col("id").alias("chosen")), "chosen", max_rows).distinct())
+    sample = known.join(chosen, F.col("id") == F.col("chosen"), "left_semi").select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", 8 << 20):

@@ -63,6 +63,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     if removed_col in docs.columns:
         raise ValueError(f"docs already has a column {removed_col}")
     work_root(docs.sparkSession)
+    own = "_dedup"  # begins the names of joined columns, and of none of the given ones
+    while any(name.startswith(own) for name in docs.columns):
+        own = "_" + own
     id_type = docs.schema[id_col].dataType
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,8 +89,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     originals = (units.groupBy("digest").agg(F.min(F.struct("id", "version", "unit")).alias("first"), F.count("*").alias("n"))
                  .where("n > 1").select(F.col("digest").alias("_digest"), "first").checkpoint())
     repeated = (units.join(originals, F.col("digest") == F.col("_digest")).where(F.struct("id", "version", "unit") != F.col("first"))
-                .groupBy(F.col("id").alias("_dedup_id"), F.col("version").alias("_dedup_version"))
-                .agg(F.collect_list(F.struct("unit", F.col("first.id").alias("first_id"))).alias("_dedup_units")))
+                .groupBy(F.col("id").alias(f"{own}_id"), F.col("version").alias(f"{own}_version"))
+                .agg(F.collect_list(F.struct("unit", F.col("first.id").alias("first_id"))).alias(f"{own}_units")))
     span = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
                          T.StructField("first_id", id_type)])
     schema = T.StructType([*docs.schema.fields, T.StructField(removed_col, T.ArrayType(span))])
@@ -96,7 +99,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, text_col):
             texts, removed = part[text_col].to_pylist(), []
-            for i, found in enumerate(part["_dedup_units"].to_pylist()):
+            for i, found in enumerate(part[f"{own}_units"].to_pylist()):
                 spans = repeated_spans(texts[i], {u["unit"]: u["first_id"] for u in found}, min_words) if found else []
                 removed.append([dict(zip(("start", "end", "first_id"), s)) for s in spans])
                 if spans:
@@ -107,5 +110,5 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             arrow_span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("first_id", part[id_col].type)])
             yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.list_(arrow_span))], names=schema.names)
 
-    same_row = (F.col(id_col) == F.col("_dedup_id")) & (version == F.col("_dedup_version"))
-    return docs.join(repeated, same_row, "left").drop("_dedup_id", "_dedup_version").mapInArrow(cut, schema)
+    same_row = (F.col(id_col) == F.col(f"{own}_id")) & (version == F.col(f"{own}_version"))
+    return docs.join(repeated, same_row, "left").drop(f"{own}_id", f"{own}_version").mapInArrow(cut, schema)
