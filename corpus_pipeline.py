@@ -16,6 +16,13 @@ from ridepulse.llm.queries import DECISION, table, vocabulary
 from ridepulse.session import job_folder
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to be no column of ``docs``."""
+    while name in docs.columns:
+        name = "_" + name
+    return name
+
+
 def keep_high_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier rejects; it learns from all labels of the folder.
 
@@ -24,8 +31,8 @@ def keep_high_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = quality_classifier.fit_quality_model(docs, table(spark, sf_dir, "labels"))
     if model.constant:
         return docs
-    scored = quality_classifier.score_quality(docs, model, score_col="_quality_score")
-    return scored.where(F.col("_quality_score") >= DECISION).drop("_quality_score")
+    score = unused_name(docs, "quality_score")
+    return quality_classifier.score_quality(docs, model, score_col=score).where(F.col(score) >= DECISION).drop(score)
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +47,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     """
     columns, key = docs.columns, "doc_id"
     if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
-        key = "_version"
+        key = unused_name(docs, "version")
         docs = docs.dropDuplicates(["doc_id", "text"]).withColumn(
             key, F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text"))))
     groups = near_duplicates.near_duplicate_groups(docs, id_col=key)
@@ -49,7 +56,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; every document stays, with its new length."""
-    return passage_dedup.remove_repeated_passages(docs, removed_col="_removed").drop("_removed").withColumn(
+    removed = unused_name(docs, "removed")
+    return passage_dedup.remove_repeated_passages(docs, removed_col=removed).drop(removed).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
