@@ -36,6 +36,8 @@ MISSED = 1e-4
 BLOCK = 512
 #: Groups of more than a block whose sizes are sent to every executor; more are joined by a shuffle.
 MOST_BROADCAST = 100_000
+#: Rows of about 40 bytes that are sent to every executor to find the texts of documents left over in large groups.
+MOST_CELLS = 500_000
 _ROW = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -236,7 +238,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
         lefts = (groups.join(left, (F.col("hub") == F.col("_left_hub")) & (F.col("member") == F.col("_left")))
                  .select("member", "hub", F.explode(everywhere).alias("block"), own_left.alias("other")))
         cells = with_left.unionByName(lefts).select("member", F.lit(None).cast(kind).alias("hub"),
-                                                    F.xxhash64("hub", "block", "other").alias("cell")).distinct()
+                                                    F.xxhash64("hub", "block", "other").alias("cell")).distinct().checkpoint()
+        if cells.count() <= MOST_CELLS:  # saves shuffling all texts once more
+            cells = F.broadcast(cells)
         links = links.unionByName(compare(cells).select("a", "b"))
     components = connected_components(links)
     grouped = (nodes.join(components, nodes.node == components.node, "left")
