@@ -12,8 +12,8 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridepulse.plans import (consistency, cube, daily_forecast, dashboard, demand, forecast, passengers, pricing, quality, ratings, reconciliation,
-                             restatement, revenue, revenue_drivers, runs, segments, sketches, targets)
+from ridepulse.plans import (consistency, cube, daily_forecast, dashboard, demand, forecast, mistyped_fares as mistyped, passengers, pricing, quality, ratings,
+                             reconciliation, repeat_factors, restatement, revenue, revenue_drivers, runs, segments, sketches, targets)
 from ridepulse.session import job_folder
 from ridepulse.sources import load_catalog_tables, load_tables, register_catalog_tables
 
@@ -305,3 +305,15 @@ def city_demand_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return daily_forecast.city_daily_demand_forecast(t.trips, t.cities)
+
+
+def mistyped_fares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the trips with suspect fares under ``out_dir``; returns the revenue that rests on them."""
+    t = load_tables(spark, data_dir)
+    folder = os.path.join(_run_folder(spark, "mistyped_fares", out_dir), f"suspects-{uuid.uuid4().hex}")
+    return mistyped.mistyped_fares(t.trips, folder)
+
+
+def repeat_rate_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return repeat_factors.repeat_rate_factors(t.trips, t.summary, t.cities)
