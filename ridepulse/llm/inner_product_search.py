@@ -19,6 +19,8 @@ QUERY_BLOCK = 2_048
 CANDIDATE_BLOCK = 16_384
 #: Queries and candidates whose scores are in the processor's cache together.
 QUERY_ROWS, SCORE_COLUMNS = 32, 2_048
+#: Scores reach from minus this to this.
+LARGEST = 2**63 - 1
 
 
 def quantised(vector: str, scale: int = 64) -> Column:
@@ -28,14 +30,28 @@ def quantised(vector: str, scale: int = 64) -> Column:
     return F.when(~odd, F.transform(wide, lambda x: F.floor(x * scale).cast("long")))
 
 
+def wide_scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """Scores whose sums may pass 64 bits; those beyond the range of a long become its nearest end.
+
+    64-bit sums are exact modulo 2**64, so only scores that may lie outside the range are summed again without a limit.
+    """
+    scores = queries @ candidates.T
+    left, right = queries.astype(float), candidates.T.astype(float)
+    reach = np.abs(left @ right) + np.abs(left) @ np.abs(right) * 2.0**-40  # the second part covers rounding
+    for i, j in zip(*np.nonzero(reach >= 2.0**63)):
+        exact = sum(a * b for a, b in zip(queries[i].tolist(), candidates[j].tolist()))
+        scores[i, j] = max(-LARGEST, min(LARGEST, exact))
+    return scores
+
+
 def accumulate(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """Scores of all candidates (columns) for all queries (rows), summed term by term.
 
     Postings that cover most candidates are added as whole rows, sparse ones are scattered.
     """
-    most = float(np.abs(queries).sum(1, dtype=float).max(initial=0)) * float(np.abs(candidates).max(initial=0))
-    if most >= 2**62:
-        raise OverflowError("inner products exceed 64-bit integers")
+    most = np.abs(queries.astype(float)).sum(1).max(initial=0) * np.abs(candidates.astype(float)).max(initial=0)
+    if most >= 2.0**62:
+        return wide_scores(queries, candidates)
     kind = np.int32 if most < 2**31 else np.int64
     queries, postings = queries.astype(kind), np.ascontiguousarray(candidates.T.astype(kind))
     scores = np.zeros((len(queries), len(candidates)), kind)
@@ -91,6 +107,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     Vectors that are NULL or hold a NULL or non-finite component take no part; a shorter vector
     counts as 0 in the positions it lacks. Rows with the query's own id are never its candidates.
     Rows that share an id are one query and one candidate, whose score is the highest of any of its rows.
+    Components (after ``scale``) and scores beyond the range of a long count as its nearest end.
     Queries and candidates meet in blocks of bounded size, so neither side is collected anywhere.
     """
     rows = (vectors.select(F.col(id_col).cast("long").alias("id"), quantised(vector_col, scale).alias("v"),

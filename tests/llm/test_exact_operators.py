@@ -84,6 +84,21 @@ def test_search_ranks_an_id_with_several_rows_once(spark, monkeypatch):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
+def test_search_scores_huge_components(spark):
+    """Sums beyond 64 bits end at the range of a long; those that cancel out stay exact."""
+    limit = 2**63 - 1
+    vectors = {0: [1e18, 1.0], 1: [1e18, 0.0], 2: [-1e18, 3.0], 3: [0.0, 7.0], 4: [3.0, -1e300], 5: [2.0**40, 2.0**40], 10: [2.0**40, 5 - 2.0**40]}
+    found = inner_product_search.top_inner_products(
+        spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>"), F.col("vec_id") % 5 == 0, k=9, scale=1).collect()
+    whole = {i: [max(-limit - 1, min(limit, int(x))) for x in v] for i, v in vectors.items()}
+    want = []
+    for q in (0, 5, 10):
+        scores = {i: max(-limit, min(limit, sum(a * b for a, b in zip(whole[q], v)))) for i, v in whole.items() if i != q}
+        want += [(q, rank, i, scores[i]) for rank, i in enumerate(sorted(scores, key=lambda i: (-scores[i], i)), 1)]
+    assert sorted(map(tuple, found)) == sorted(want)
+    assert (5, 10, 5 * 2**40) in {(q, i, score) for q, _, i, score in want}
+
+
 def test_packing_places_every_token_once(spark):
     docs = documents(spark, odd_texts() + ["three short words"] * 30)
     rows = packing.pack_documents(docs, vocabulary("byte_bpe_50k.json"), capacity=64, keep_ids=True).collect()
