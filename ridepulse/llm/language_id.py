@@ -13,9 +13,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,40 +37,51 @@ def grams(word: str, size: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies by language of the words and n-grams kept in training."""
+    """Log frequencies of words and n-grams, one column per language.
+
+    ``words`` holds the sorted codes of the known words, ``grams`` the row of each known n-gram.
+    """
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-
-    def word_scores(self, word: str) -> np.ndarray:
-        """Log-frequency of one lower-case word in each language, by the longest units known."""
-        known = self.words.get(word)
-        if known is not None:
-            return known
+    words: np.ndarray
+    word_scores: np.ndarray
+    grams: dict[str, int]
+    gram_scores: np.ndarray
+
+    def unseen_word(self, word: str) -> np.ndarray:
+        """Scores of a lower-case word that is not known, by its longest n-grams that are."""
         for size in range(LONGEST_GRAM, 0, -1):
             found = [self.grams[g] for g in grams(word, size) if g in self.grams]
             if found:
-                return np.mean(found, axis=0)
+                return self.gram_scores[found].mean(0)
         return np.zeros(len(self.languages))
 
+    def score_words(self, words: list[str], codes: np.ndarray) -> np.ndarray:
+        """One row of scores per word; ``codes`` are the words' codes."""
+        scores = np.zeros((len(codes), len(self.languages)))
+        at = np.minimum(np.searchsorted(self.words, codes), max(len(self.words) - 1, 0))
+        known = self.words[at] == codes if len(self.words) else np.zeros(len(codes), bool)
+        scores[known] = self.word_scores[at[known]]
+        for i in np.flatnonzero(~known):
+            scores[i] = self.unseen_word(words[i])
+        return scores
+
 
 def fit_language_model(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text",
-                       max_rows: int = 20_000, max_words: int = 30_000, max_grams: int = 20_000) -> LanguageModel:
-    """Learn from the texts and non-NULL languages of at most about ``max_rows`` documents.
+                       max_rows: int = 20_000, max_bytes: int = 64 << 20) -> LanguageModel:
+    """Learn from the whole texts and non-NULL languages of a sample of documents.
 
-    Each language keeps its ``max_words`` most frequent words and ``max_grams`` n-grams, which
-    bounds the model. Counts are summed by task before they are shuffled.
+    The sample holds at most about ``max_rows`` documents and ``max_bytes`` of text, which bounds the model: it keeps
+    every word of the sample, and every n-gram that a language has more than once. Counts are summed by task before they are shuffled.
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna(subset=["text", "lang"])
-    chosen = F.broadcast(bounded_sample(known.select(F.col("id").alias("chosen")), "chosen", max_rows).distinct())
-    sample = known.join(chosen, F.col("id") == F.col("chosen"), "left_semi").select("text", "lang")
+    sample = bounded_sample(known, "id", max_rows, text_col="text", max_bytes=max_bytes).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", 8 << 20):
             words: dict[str, Counter] = defaultdict(Counter)
-            for text, lang in zip(part["text"].to_pylist(), part["lang"].to_pylist()):
-                words[lang].update(WORD.findall(text.lower()))
+            for text, lang in zip(pc.utf8_lower(part["text"]).to_pylist(), part["lang"].to_pylist()):
+                words[lang].update(WORD.findall(text))
             for lang, found in words.items():
                 pieces: Counter = Counter()
                 for word, n in found.items():
@@ -82,24 +94,22 @@ def fit_language_model(docs: DataFrame, lang_col: str = "lang", id_col: str = "d
                         "is_word": pa.array([is_word] * len(counts), pa.bool_()),
                         "unit": pa.array(list(counts), pa.string()), "n": pa.array(list(counts.values()), pa.int64())})
 
-    totals = (sample.mapInArrow(count, "lang string, is_word boolean, unit string, n long")
-              .groupBy("lang", "is_word", "unit").agg(F.sum("n").alias("n")))
-    frequent = Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "unit")
-    limit = F.when(F.col("is_word"), max_words).otherwise(max_grams)
-    table = (totals.withColumn("place", F.row_number().over(frequent))
-             .where((F.col("place") <= max(max_words, max_grams)) & (F.col("place") <= limit)).drop("place").toPandas())
+    table = (sample.mapInArrow(count, "lang string, is_word boolean, unit string, n long")
+             .groupBy("lang", "is_word", "unit").agg(F.sum("n").alias("n")).where("is_word or n > 1").toPandas())
     languages = sorted(set(table.lang))
     column = {lang: i for i, lang in enumerate(languages)}
-    model = LanguageModel(languages, {}, {})
-    for is_word, scores in ((True, model.words), (False, model.grams)):
-        rows = table[table.is_word == is_word]
-        total = np.ones(len(languages))
-        counts: dict[str, np.ndarray] = {}
-        for lang, unit, n in zip(rows.lang, rows.unit, rows.n):
-            total[column[lang]] += n
-            counts.setdefault(unit, np.zeros(len(languages)))[column[lang]] = n
-        scores.update({unit: np.log((n + 0.1) / total) for unit, n in counts.items()})
-    return model
+
+    def log_frequencies(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        place, units = pd.factorize(rows.unit)
+        counts = np.zeros((len(units), len(languages)), np.float32)
+        counts[place, rows.lang.map(column).to_numpy(int)] = rows.n
+        return units, np.log((counts + 0.1) / (counts.sum(0, dtype=float) + 1).astype(np.float32))
+
+    words, word_scores = log_frequencies(table[table.is_word])
+    pieces, gram_scores = log_frequencies(table[~table.is_word])
+    codes = TextBlock(pa.array(words, pa.string())).words(NOT_LETTER).code
+    order = np.argsort(codes)
+    return LanguageModel(languages, codes[order], word_scores[order], {g: i for i, g in enumerate(pieces)}, gram_scores)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang_pred",
@@ -113,10 +123,10 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
         raise ValueError(f"docs already has a column {lang_col} or {score_col}")
     schema = T.StructType([*docs.schema.fields, T.StructField(lang_col, T.StringType()),
                            T.StructField(score_col, T.DoubleType())])
-    sent = docs.sparkSession.sparkContext.broadcast((model.languages, model.words, model.grams))
+    sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = LanguageModel(*sent.value)
+        model = sent.value
         for part in text_slices(batches, text_col, 8 << 20):
             block = TextBlock(pc.utf8_lower(part[text_col]))
             letters = block.per_row((LOWER | UPPER)[block.data]) > 0
@@ -126,10 +136,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
             if not width:
                 letters[:] = False
             words = block.words(NOT_LETTER)
-            _, first, which = np.unique(words.code, return_index=True, return_inverse=True)
+            codes, first, which = np.unique(words.code, return_index=True, return_inverse=True)
             data = block.data.tobytes()
-            scores = np.array([model.word_scores(data[a:b].decode()) for a, b in
-                               zip(words.start[first].tolist(), words.end[first].tolist())]).reshape(len(first), width)
+            scores = model.score_words([data[a:b].decode() for a, b in zip(words.start[first].tolist(), words.end[first].tolist())], codes)
             total = np.column_stack([np.bincount(words.row, scores[which, k], part.num_rows) for k in range(width)]
                                     or [np.zeros(part.num_rows)])
             best = total.argmax(1)

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_sample(rows: DataFrame, key: str, max_rows: int, seed: int = 0) -> DataFrame:
+def bounded_sample(rows: DataFrame, key: str, max_rows: int, seed: int = 0, text_col: str | None = None,
+                   max_bytes: int = 0) -> DataFrame:
     """About ``max_rows`` of the rows, chosen by a hash of ``key``; all of them if there are fewer.
 
+    With ``text_col``, fewer rows are chosen where their texts would hold more than about ``max_bytes``.
     The choice depends on the key alone, so a task that runs again picks the same rows.
     """
-    total = rows.count()
-    if total <= max_rows:
+    size = F.lit(0) if text_col is None else F.sum(F.octet_length(text_col))
+    total = rows.agg(F.count(F.lit(1)).alias("rows"), size.alias("bytes")).first()
+    share = min(max_rows / max(total["rows"], 1), max_bytes / total["bytes"] if total["bytes"] else 1)
+    if share >= 1:
         return rows
-    return rows.where(F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 32)) < int(max_rows / total * 2**32))
+    return rows.where(F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 32)) < int(share * 2**32))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int,
