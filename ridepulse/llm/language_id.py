@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -68,15 +67,20 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text",
-                       max_rows: int = 20_000, max_bytes: int = 64 << 20) -> LanguageModel:
+                       max_rows: int = 20_000, max_bytes: int = 32 << 20) -> LanguageModel:
     """Learn from the whole texts and non-NULL languages of a sample of documents.
 
     The sample holds at most about ``max_rows`` documents and ``max_bytes`` of text, which bounds the model: it keeps
-    every word of the sample, and every n-gram that a language has more than once. Counts are summed by task before they are shuffled.
+    every word of the sample, as a 64-bit code, and every n-gram that a language has more than once. Counts are summed
+    by task before they are shuffled.
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna(subset=["text", "lang"])
     sample = bounded_sample(known, "id", max_rows, text_col="text", max_bytes=max_bytes).select("text", "lang")
 
+    def counted(lang: str, codes: pa.Array, pieces: pa.Array, counts: Counter) -> pa.RecordBatch:
+        return pa.record_batch({"lang": pa.array([lang] * len(counts), pa.string()), "word": codes, "gram": pieces,
+                                "n": pa.array(list(counts.values()), pa.int64())})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", 8 << 20):
             words: dict[str, Counter] = defaultdict(Counter)
@@ -88,28 +92,26 @@ def fit_language_model(docs: DataFrame, lang_col: str = "lang", id_col: str = "d
                     for size in range(1, LONGEST_GRAM + 1):
                         for gram in grams(word, size):
                             pieces[gram] += n
-                for is_word, counts in ((True, found), (False, pieces)):
-                    yield pa.record_batch({
-                        "lang": pa.array([lang] * len(counts), pa.string()),
-                        "is_word": pa.array([is_word] * len(counts), pa.bool_()),
-                        "unit": pa.array(list(counts), pa.string()), "n": pa.array(list(counts.values()), pa.int64())})
-
-    table = (sample.mapInArrow(count, "lang string, is_word boolean, unit string, n long")
-             .groupBy("lang", "is_word", "unit").agg(F.sum("n").alias("n")).where("is_word or n > 1").toPandas())
-    languages = sorted(set(table.lang))
-    column = {lang: i for i, lang in enumerate(languages)}
-
-    def log_frequencies(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        place, units = pd.factorize(rows.unit)
+                codes = TextBlock(pa.array(list(found), pa.string())).words(NOT_LETTER).code
+                yield counted(lang, pa.array(codes.view(np.int64)), pa.nulls(len(found), pa.string()), found)
+                yield counted(lang, pa.nulls(len(pieces), pa.int64()), pa.array(list(pieces), pa.string()), pieces)
+
+    table = (sample.mapInArrow(count, "lang string, word long, gram string, n long")
+             .groupBy("lang", "word", "gram").agg(F.sum("n").alias("n")).where("gram is null or n > 1").toArrow())
+    languages = sorted(pc.unique(table["lang"]).to_pylist())
+
+    def log_frequencies(key: str) -> tuple[np.ndarray, np.ndarray]:
+        rows = table.filter(pc.is_valid(table[key]))
+        units = rows[key].to_numpy()
+        units, place = np.unique(units.view(np.uint64) if key == "word" else units, return_inverse=True)
         counts = np.zeros((len(units), len(languages)), np.float32)
-        counts[place, rows.lang.map(column).to_numpy(int)] = rows.n
-        return units, np.log((counts + 0.1) / (counts.sum(0, dtype=float) + 1).astype(np.float32))
-
-    words, word_scores = log_frequencies(table[table.is_word])
-    pieces, gram_scores = log_frequencies(table[~table.is_word])
-    codes = TextBlock(pa.array(words, pa.string())).words(NOT_LETTER).code
-    order = np.argsort(codes)
-    return LanguageModel(languages, codes[order], word_scores[order], {g: i for i, g in enumerate(pieces)}, gram_scores)
+        counts[place, pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()] = rows["n"].to_numpy()
+        total = counts.sum(0, dtype=float) + 1
+        return units, np.log((counts + np.float32(0.1)) / total.astype(np.float32))
+
+    words, word_scores = log_frequencies("word")
+    pieces, gram_scores = log_frequencies("gram")
+    return LanguageModel(languages, words, word_scores, {g: i for i, g in enumerate(pieces)}, gram_scores)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang_pred",
