@@ -24,8 +24,13 @@ from ridepulse.session import work_root
 SPLITS = byte_set(b".,;:!?\n\v\f\r")
 #: Size of the filter of frequent codes, in bits. More codes than fit make it let more through, never less.
 FILTER_BITS = 1 << 27
+#: Where the high digits of a shortened code begin, which have a bit of their own in the filter.
+HIGH_DIGITS = 16
 #: Runs of words that a task counts at once.
 COUNTED_AT_ONCE = 1 << 22
+#: Different phrases, and bytes of their text, that a task adds up before it hands them on.
+HELD_PHRASES = 1 << 21
+HELD_BYTES = 64 << 20
 #: Bytes of text per range of codes; the counts of one range are added up at once.
 RANGE_BYTES = 4 << 20
 
@@ -36,9 +41,9 @@ class Pieces:
     def __init__(self, batch: pa.RecordBatch):
         block = TextBlock(batch["text"])
         words = block.words(SPACES | SPLITS, fold_case=True)
-        breaks = np.cumsum(SPLITS[block.data])
+        splits = np.searchsorted(words.start, np.flatnonzero(SPLITS[block.data]))
         self.lang = batch["lang_code"].to_numpy().view(np.uint64)[words.row]
-        self.piece = words.row + breaks[words.start] if len(words.row) else words.row
+        self.piece = words.row + np.cumsum(np.bincount(splits, minlength=len(words.row) + 1)[:len(words.row)])
         self.code = mix(words.code + self.lang)
         self.row, self.start, self.end, self.data = words.row, words.start, words.end, block.data
 
@@ -73,9 +78,12 @@ class Codes(NamedTuple):
         return codes >> np.uint64(32 - self.range_bits)
 
     def passing(self, filled: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """Whether each code may be frequent by the filter."""
-        bit = self.short(codes) & np.uint64(self.filter_bits - 1)
-        return (filled[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        """Whether each code may be frequent by the filter, which has a bit for each code's low and high digits."""
+        found = np.ones(len(codes), bool)
+        for digits in (self.short(codes), self.short(codes) >> np.uint64(HIGH_DIGITS)):
+            bit = digits & np.uint64(self.filter_bits - 1)
+            found &= (filled[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        return found
 
 
 def packed_counts(codes: np.ndarray) -> pa.RecordBatch:
@@ -124,33 +132,71 @@ def frequent_runs(texts: DataFrame, widths: tuple[int, ...], least: int, coding:
 
 
 def code_filter(codes: DataFrame, bits: int) -> np.ndarray:
-    """A bit per residue of the codes; of fixed size, however many codes there are."""
+    """Two bits per code, by its low and its high digits; of fixed size, however many codes there are."""
+    digits = codes.select(F.explode(F.array("code", F.shiftright("code", HIGH_DIGITS))).alias("code"))
     bit = F.col("code").bitwiseAND(bits - 1)
-    words = (codes.groupBy(F.shiftright(bit, 6).alias("word"))
+    words = (digits.groupBy(F.shiftright(bit, 6).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(code & 63 as int))")).alias("bits")).toArrow())
     packed = np.zeros(bits // 64, np.int64)
     packed[words["word"].to_numpy()] = words["bits"].to_numpy()
     return packed.view(np.uint8)
 
 
+class HeldPhrases:
+    """Counts of the phrases of one width over many slices, with the text of each phrase once."""
+
+    def __init__(self, width: int):
+        self.width = width
+        self.code, self.n, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.langs, self.texts, self.size = [], [], 0
+
+    def add(self, pieces: Pieces, langs: pa.Array, first: np.ndarray, code: np.ndarray) -> None:
+        code, index, n = np.unique(code, return_index=True, return_counts=True)
+        at = np.searchsorted(self.code, code)
+        known = np.append(self.code, np.uint64(0))[at] == code
+        known &= at < len(self.code)
+        self.n[at[known]] += n[known]
+        first, at = first[index[~known]], at[~known]
+        self.langs.append(langs.take(pa.array(pieces.row[first])))
+        self.texts.append(pieces.phrases(first, self.width))
+        self.size += self.texts[-1].nbytes
+        self.place = np.insert(self.place, at, np.arange(len(self.code), len(self.code) + len(at)))
+        self.code, self.n = np.insert(self.code, at, code[~known]), np.insert(self.n, at, n[~known])
+
+    def rows(self) -> pa.RecordBatch:
+        n = np.empty(len(self.n), np.int64)
+        n[self.place] = self.n
+        return pa.record_batch({"lang": pa.concat_arrays(self.langs), "phrase": pa.concat_arrays(self.texts),
+                                "words": np.full(len(n), self.width, np.int32), "n": n})
+
+
 def phrase_counts(texts: DataFrame, frequent: Broadcast, longest: int, coding: Codes) -> DataFrame:
     """Columns ``lang``, ``phrase``, ``words`` and ``n``: occurrences of runs that may be frequent, several rows each.
 
     The row without a phrase counts all words of its language.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for part in text_slices(batches, "text", 4 << 20):
             pieces = Pieces(part)
             totals = np.bincount(pieces.row, minlength=part.num_rows)
             yield pa.record_batch({"lang": part["lang"], "phrase": pa.array([""] * part.num_rows),
                                    "words": np.zeros(part.num_rows, np.int32), "n": totals.astype(np.int64)})
-            for width in range(1, longest + 1):
-                first, code = pieces.runs(width)
+            held = held or [HeldPhrases(width) for width in range(1, longest + 1)]
+            may = np.ones(len(pieces.code) + 1, bool)  # whether the run of one word less that starts here may be frequent
+            for phrases in held:
+                first, code = pieces.runs(phrases.width)
+                parts = may[first] & may[first + 1] if phrases.width > 1 else may[first]
+                first, code = first[parts], code[parts]
                 kept = coding.passing(frequent.value, code)
-                _, index, n = np.unique(code[kept], return_index=True, return_counts=True)
-                first = first[kept][index]
-                yield pa.record_batch({"lang": part["lang"].take(pa.array(pieces.row[first])), "phrase": pieces.phrases(first, width),
-                                       "words": np.full(len(first), width, np.int32), "n": n.astype(np.int64)})
+                first, code = first[kept], code[kept]
+                may[:] = False
+                may[first] = True
+                phrases.add(pieces, part["lang"], first, code)
+            if sum(len(p.code) for p in held) > HELD_PHRASES or sum(p.size for p in held) > HELD_BYTES:
+                yield from (phrases.rows() for phrases in held)
+                held = []
+        yield from (phrases.rows() for phrases in held)
 
     return texts.mapInArrow(count, "lang string, phrase string, words int, n long")
 

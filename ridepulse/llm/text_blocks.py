@@ -29,6 +29,11 @@ NON_ASCII = byte_set(bytes(range(128, 256)))
 NOT_ALPHANUMERIC = ~(UPPER | LOWER | DIGITS | NON_ASCII)
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Powers of the base and of its inverse modulo 2**64, for the places within a stretch of text.
+_STRETCH = 1 << 15
+_POWERS = np.cumprod(np.full(_STRETCH, _BASE))
+_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
+_INVERSES = np.append(np.uint64(1), np.cumprod(np.full(_STRETCH, _INVERSE)))
 _BYTE_VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _FOLDED_VALUES = _BYTE_VALUES.copy()
 _FOLDED_VALUES[65:91] = _BYTE_VALUES[97:123]
@@ -86,18 +91,19 @@ class TextBlock:
         joined[1:size] = inside[1:] & inside[:-1] & ~edge[1:size]
         start = np.flatnonzero(inside & ~joined[:-1])
         end = np.flatnonzero(inside & ~joined[1:]) + 1
-        row = np.searchsorted(self.bounds, start, "right") - 1
+        row = np.repeat(np.arange(self.rows), np.diff(np.searchsorted(start, self.bounds)))
         if not len(start):
             return Words(row, start, end, np.zeros(0, np.uint64))
-        longest = int((end - start).max())
-        values = (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[self.data[start[0]:]]
-        values[~inside[start[0]:]] = 0
-        place = np.arange(start[0], size) - np.repeat(start, np.diff(np.append(start, size)))
-        powers = np.cumprod(np.full(longest + 1, _BASE))
+        values = np.where(breaks, np.uint64(0), _FOLDED_VALUES if fold_case else _BYTE_VALUES)[self.data]
         if prefix is not None:
-            powers[prefix:] = 0
-        values *= powers[np.minimum(place, longest)]
-        return Words(row, start, end, mix(np.add.reduceat(values, start - start[0])))
+            values[np.arange(size) - np.repeat(np.append(0, start), np.diff(np.concatenate(([0], start, [size])))) >= prefix] = 0
+        # Bytes are weighted by their place in the block, then each word is shifted to its own start.
+        shifts = np.cumprod(np.append(np.uint64(1), np.full(size // _STRETCH, _INVERSES[-1])))
+        for k in range(len(shifts)):
+            stretch = values[k * _STRETCH:(k + 1) * _STRETCH]
+            stretch *= _POWERS[:len(stretch)]
+            stretch *= np.uint64(pow(int(_BASE), k * _STRETCH, 2**64))
+        return Words(row, start, end, mix(np.add.reduceat(values, start) * _INVERSES[start % _STRETCH] * shifts[start // _STRETCH]))
 
 
 def shingles(row: np.ndarray, code: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

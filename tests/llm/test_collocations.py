@@ -7,9 +7,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ridepulse.llm.collocations import collocations
+from ridepulse.llm.collocations import Codes, collocations, phrase_counts
 
 
 def brute_force(rows, least=30, longest=4, percent=80, top=2000):
@@ -64,3 +66,11 @@ def test_phrases_of_the_documents(spark, small_dir):
 
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_a_task_hands_on_each_phrase_once(spark):
+    texts = spark.range(0, 6, 1, 1).select(F.repeat(F.lit("New york city. "), 200_000).alias("text"), F.lit("en").alias("lang"), F.lit(5).cast("long").alias("lang_code"))
+    everything = spark.sparkContext.broadcast(np.full(1 << 10, 255, np.uint8))
+    found = phrase_counts(texts, everything, 3, Codes(4, 1 << 13)).where("words > 0").collect()
+    phrases = ["new", "york", "city", "new york", "york city", "new york city"]
+    assert sorted(map(tuple, found)) == sorted(("en", p, len(p.split()), 1_200_000) for p in phrases)
