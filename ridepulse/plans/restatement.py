@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ridepulse.functions import month_start
 
 PASSENGER_TYPES = ("new", "repeated")
+#: Trips that one task compares with each other.
+ROWS_PER_TASK = 1_000_000
 
 
 def plain(c: Column | str) -> Column:
@@ -23,18 +25,17 @@ def repair_trips(trips: DataFrame, cities: DataFrame) -> DataFrame:
     An id that is no city's becomes the one city id that is plainly equal; with none or several such ids it stays.
     Then rows that are equal in all columns become one; rows that share a trip id but differ elsewhere all stay.
     Repairing repaired trips changes nothing.
+
+    The trips are counted first and dealt out by that, so that a task holds about as many rows whatever the table's size.
     """
-    known = cities.select("city_id")
-    by_plain_id = known.groupBy(plain("city_id").alias("_plain")).agg(F.min("city_id").alias("_right_id"), F.count(F.lit(1)).alias("_ids"))
-    # Looked up once per distinct id, so the trips meet no more than the misspelled ids.
-    wrong = trips.select("city_id").distinct().join(known, "city_id", "left_anti")
-    repairs = (wrong.join(by_plain_id.where("_ids = 1"), plain("city_id") == F.col("_plain"))
-               .select(F.col("city_id").alias("_wrong_id"), "_right_id"))
+    by_plain_id = cities.groupBy(plain("city_id").alias("_plain")).agg(F.collect_list("city_id").alias("_ids"))
+    misspelled = (F.size("_ids") == 1) & ~F.array_contains("_ids", F.col("city_id"))
     kind = plain("passenger_type")
-    return (trips.join(repairs, F.col("city_id") == F.col("_wrong_id"), "left")
-            .withColumn("city_id", F.coalesce("_right_id", "city_id"))
+    tasks = max(trips.sparkSession.sparkContext.defaultParallelism, trips.count() // ROWS_PER_TASK + 1)
+    return (trips.join(F.broadcast(by_plain_id), plain("city_id") == F.col("_plain"), "left")
+            .withColumn("city_id", F.when(misspelled, F.col("_ids")[0]).otherwise(F.col("city_id")))
             .withColumn("passenger_type", F.when(kind.isin(*PASSENGER_TYPES), kind).otherwise(F.col("passenger_type")))
-            .select(trips.columns).distinct())
+            .select(trips.columns).repartition(tasks, *trips.columns).distinct())
 
 
 def trips_restatement(trips: DataFrame, cities: DataFrame, repaired_path: str) -> DataFrame:

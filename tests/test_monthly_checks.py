@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions import fraction_difference
 from ridepulse.operators import longest_runs
+from ridepulse.plans import restatement
 from ridepulse.plans.restatement import repair_trips
 from ridepulse.plans.revenue_drivers import revenue_change_drivers
 from ridepulse.sources import SCHEMAS, load_tables
@@ -51,6 +52,14 @@ def test_ambiguous_ids_stay(spark):
     assert repaired == {f"t{i}": (c, "new") for i, c in enumerate([" C1", "C1", "C2", "C9", None])}
 
 
+def test_tasks_of_a_repair_grow_with_the_trips(spark, small_dir, monkeypatch):
+    t = load_tables(spark, small_dir)
+    monkeypatch.setattr(restatement, "ROWS_PER_TASK", 100)
+    repaired, rows = repair_trips(t.trips, t.cities), t.trips.count()
+    sizes = [r["count"] for r in repaired.groupBy(F.spark_partition_id()).count().collect()]
+    assert rows > 1000 and sum(sizes) == t.trips.distinct().count() and max(sizes) < 200
+
+
 def test_effects_add_up_to_the_change(spark, small_dir):
     t = load_tables(spark, small_dir)
     rows = revenue_change_drivers(t.trips, t.cities).collect()
