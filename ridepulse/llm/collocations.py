@@ -29,8 +29,8 @@ HIGH_DIGITS = 16
 #: Runs of words that a task counts at once.
 COUNTED_AT_ONCE = 1 << 22
 #: Different phrases, and bytes of their text, that a task adds up before it hands them on.
-HELD_PHRASES = 1 << 21
-HELD_BYTES = 64 << 20
+HELD_PHRASES = 1 << 20
+HELD_BYTES = 32 << 20
 #: Bytes of text per range of codes; the counts of one range are added up at once.
 RANGE_BYTES = 4 << 20
 
