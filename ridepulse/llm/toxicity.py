@@ -20,6 +20,8 @@ from ridepulse.llm.text_blocks import NOT_ALPHANUMERIC, TextBlock, mix, text_sli
 FEATURE_BITS = 22
 #: Leading bytes that stand for a word's stem, so that inflected forms share a feature.
 STEM_BYTES = (4, 5, 6)
+#: Bytes of text whose features are listed at once; the lists take many times that memory.
+HASHED_BYTES = 1 << 19
 
 
 def hashed_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +46,7 @@ def hashed_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[
 
 def ftrl(examples: list[np.ndarray], labels: np.ndarray, size: int, alpha: float, beta: float, l1: float, l2: float,
          epochs: int) -> np.ndarray:
-    """Weights after ``epochs`` passes; an example is an array of the coordinates that are 1 in it."""
+    """Weights after ``epochs`` passes; an example lists the coordinates that are 1 in it, besides coordinate 0."""
     z, n = np.zeros(size), np.zeros(size)
 
     def weight(at: np.ndarray | slice) -> np.ndarray:
@@ -54,7 +56,7 @@ def ftrl(examples: list[np.ndarray], labels: np.ndarray, size: int, alpha: float
     order = np.random.default_rng(5)
     for _ in range(epochs):
         for i in order.permutation(len(examples)):
-            at = examples[i]
+            at = np.append(0, examples[i])
             w = weight(at)
             error = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[i]
             grown = n[at] + error * error
@@ -63,6 +65,34 @@ def ftrl(examples: list[np.ndarray], labels: np.ndarray, size: int, alpha: float
     return weight(slice(None))
 
 
+class Examples:
+    """Training examples in one array of numbers per batch, which is all the memory that they take."""
+
+    def __init__(self, batches: Iterator[pa.RecordBatch]):
+        self.numbers, self.sizes, labels = [], [], [np.zeros(0)]
+        for batch in batches:
+            texts = batch["x"]
+            bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1] // 4
+            held = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+            self.numbers.append(held[:len(held) // 4 * 4].view(np.int32)[bounds[0]:bounds[-1]])
+            self.sizes.append(np.diff(bounds))
+            labels.append(batch["y"].to_numpy())
+        self.labels = np.concatenate(labels)
+
+    def renumber(self, place: np.ndarray) -> None:
+        """Give every number its ``place``; those without one, where it is 0, are left out."""
+        for i, numbers in enumerate(self.numbers):
+            placed = place[numbers]
+            kept = np.append(0, np.cumsum(placed > 0))
+            ends = np.cumsum(self.sizes[i])
+            self.numbers[i], self.sizes[i] = placed[placed > 0], kept[ends] - kept[ends - self.sizes[i]]
+
+    def each(self) -> list[np.ndarray]:
+        """The numbers of every example, as views."""
+        return [numbers[end - size:end] for numbers, sizes in zip(self.numbers, self.sizes)
+                for size, end in zip(sizes, np.cumsum(sizes))]
+
+
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str = "doc_id",
                        text_col: str = "text", max_rows: int = 30_000, least_rows: int = 3, alpha: float = 0.3,
                        beta: float = 1.0, l1: float = 2.0, l2: float = 1.0,
@@ -75,28 +105,25 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", HASHED_BYTES):
             row, number = hashed_features(part["text"])
             cuts = np.searchsorted(row, np.arange(part.num_rows + 1))
             yield pa.record_batch({"x": pa.array([number[a:b].astype(np.int32).tobytes()
                                                   for a, b in zip(cuts, cuts[1:])], pa.binary()), "y": part["label"]})
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples, y = [], []
-        for batch in batches:
-            examples += [np.frombuffer(x, np.int32) for x in batch["x"].to_pylist()]
-            y += batch["y"].to_pylist()
-        if not examples:
+        examples = Examples(batches)
+        if not len(examples.labels):
             return
         size = 1 << FEATURE_BITS
         rows_with = np.zeros(size, np.int32)
-        for x in examples:
+        for x in examples.each():
             rows_with[x] += 1
         used = np.flatnonzero(rows_with >= least_rows)
         place = np.zeros(size, np.int32)
         place[used] = np.arange(1, len(used) + 1)
-        kept = [np.append(0, place[x][place[x] > 0]) for x in examples]
-        w = ftrl(kept, np.array(y), len(used) + 1, alpha, beta, l1, l2, epochs)
+        examples.renumber(place)
+        w = ftrl(examples.each(), examples.labels, len(used) + 1, alpha, beta, l1, l2, epochs)
         filled = np.flatnonzero(w)
         yield pa.record_batch({"feature": pa.array(np.append(-1, used)[filled].astype(np.int32)),
                                "weight": pa.array(w[filled])})
@@ -122,7 +149,7 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text_c
         dense = np.zeros(1 << FEATURE_BITS)
         dense[features[features >= 0]] = weights[features >= 0]
         constant, weighted = weights[features < 0].sum(), dense != 0
-        for part in text_slices(batches, text_col):
+        for part in text_slices(batches, text_col, HASHED_BYTES):
             row, number = hashed_features(part[text_col], weighted)
             total = np.bincount(row, dense[number], part.num_rows) + constant
             chance = 1 / (1 + np.exp(-np.clip(total, -35, 35)))

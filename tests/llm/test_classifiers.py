@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ridepulse.llm import language_id, quality_classifier, toxicity
@@ -50,6 +52,20 @@ def test_odd_texts_get_scores_without_labels_and_with_them(spark, labelled):
         quality_classifier.score_quality(docs.withColumnRenamed("unit", "score"), quality_classifier.QualityModel(*[None] * 7))
 
 
+def test_training_examples_are_held_once():
+    rows = [np.arange(i % 7, 4000 + i % 5, dtype=np.int32) for i in range(2000)] + [np.zeros(0, np.int32)]
+    batch = pa.record_batch({"x": pa.array([x.tobytes() for x in rows], pa.binary()), "y": np.arange(len(rows)) % 2.0})
+    place = np.where(np.arange(5000) % 3, np.arange(5000), 0).astype(np.int32)
+    tracemalloc.start()
+    examples = toxicity.Examples(iter([batch.slice(0, 700), batch.slice(700)]))
+    examples.renumber(place)
+    found, held = examples.each(), tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert all(np.array_equal(x, place[row][place[row] > 0]) for x, row in zip(found, rows, strict=True))
+    assert examples.labels.tolist() == batch["y"].to_pylist()
+    assert held < 1.1 * sum(row.nbytes for row in rows)
+
+
 def test_isotonic_scores_never_fall():
     x, share = quality_classifier.isotonic(np.arange(6), np.ones(6), np.array([0, 1, 0, 1, 0, 1]))
     assert (np.diff(share) >= 0).all() and (np.diff(x) > 0).all() and share[-1] == 1
