@@ -1,7 +1,9 @@
 """Phrases whose words belong together, per language, by exact counts over the whole corpus.
 
 The frequent phrases are found level by level: tasks count 64-bit codes of word runs, and longer runs are only
-counted where all word pairs in them are frequent. The phrases that are left are then counted by their text.
+counted where all word pairs in them are frequent. The runs that are left are then counted by their whole codes, and
+one text that has a run, the same for all tasks, gives its words. So a phrase is handed on about once, however many
+tasks meet it.
 Kept sorted by first words and by last words, these counts are joined as merging streams, which gives each
 phrase the counts of its beginnings, its endings and its extensions by a word.
 """
@@ -28,9 +30,10 @@ FILTER_BITS = 1 << 27
 HIGH_DIGITS = 16
 #: Runs of words that a task counts at once.
 COUNTED_AT_ONCE = 1 << 22
-#: Different phrases, and bytes of their text, that a task adds up before it hands them on.
-HELD_PHRASES = 1 << 20
-HELD_BYTES = 32 << 20
+#: Different runs that a task adds up before it hands their counts on.
+HELD_RUNS = 1 << 20
+#: Bytes of text whose phrases are counted at once.
+COUNTED_BYTES = 4 << 20
 #: Bytes of text per range of codes; the counts of one range are added up at once.
 RANGE_BYTES = 4 << 20
 
@@ -142,63 +145,110 @@ def code_filter(codes: DataFrame, bits: int) -> np.ndarray:
     return packed.view(np.uint8)
 
 
-class HeldPhrases:
-    """Counts of the phrases of one width over many slices, with the text of each phrase once."""
+def frequent_by_width(pieces: Pieces, frequent: np.ndarray, longest: int, coding: Codes) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Every width with the first words and codes of the runs that may be frequent, as all their parts may be."""
+    may = np.ones(len(pieces.code) + 1, bool)  # whether the run of one word less that starts here may be frequent
+    for width in range(1, longest + 1):
+        first, code = pieces.runs(width)
+        parts = may[first] & may[first + 1] if width > 1 else may[first]
+        first, code = first[parts], code[parts]
+        kept = coding.passing(frequent, code)
+        first, code = first[kept], code[kept]
+        may[:] = False
+        may[first] = True
+        yield width, first, code
 
-    def __init__(self, width: int):
-        self.width = width
-        self.code, self.n, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.langs, self.texts, self.size = [], [], 0
 
-    def add(self, pieces: Pieces, langs: pa.Array, first: np.ndarray, code: np.ndarray) -> None:
-        code, index, n = np.unique(code, return_index=True, return_counts=True)
-        at = np.searchsorted(self.code, code)
-        known = np.append(self.code, np.uint64(0))[at] == code
-        known &= at < len(self.code)
-        self.n[at[known]] += n[known]
-        first, at = first[index[~known]], at[~known]
-        self.langs.append(langs.take(pa.array(pieces.row[first])))
-        self.texts.append(pieces.phrases(first, self.width))
-        self.size += self.texts[-1].nbytes
-        self.place = np.insert(self.place, at, np.arange(len(self.code), len(self.code) + len(at)))
-        self.code, self.n = np.insert(self.code, at, code[~known]), np.insert(self.n, at, n[~known])
+def added_up(code: np.ndarray, source: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different codes in order, each with its lowest source and the sum of its counts."""
+    order = np.lexsort((source, code))
+    code = code[order]
+    starts = np.flatnonzero(np.append(True, code[1:] != code[:-1])[:len(code)])
+    return code[starts], source[order][starts], np.add.reduceat(n[order], starts) if len(starts) else n
 
-    def rows(self) -> pa.RecordBatch:
-        n = np.empty(len(self.n), np.int64)
-        n[self.place] = self.n
-        return pa.record_batch({"lang": pa.concat_arrays(self.langs), "phrase": pa.concat_arrays(self.texts),
-                                "words": np.full(len(n), self.width, np.int32), "n": n})
 
+def run_counts(texts: DataFrame, frequent: Broadcast, longest: int, least: int, coding: Codes) -> DataFrame:
+    """Columns ``code``, ``n`` and ``mark`` of the runs that occur ``least`` times; ``mark`` tells the text that names the run.
 
-def phrase_counts(texts: DataFrame, frequent: Broadcast, longest: int, coding: Codes) -> DataFrame:
-    """Columns ``lang``, ``phrase``, ``words`` and ``n``: occurrences of runs that may be frequent, several rows each.
-
-    The row without a phrase counts all words of its language.
+    ``texts`` has a hash of each text as ``source``; the lowest one that has the run names it.
     """
+    def packed(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        columns = added_up(*(np.concatenate(c) for c in zip(*held)))
+        ranges, starts = np.unique(coding.short(columns[0]) >> np.uint64(32), return_index=True)
+        bounds = np.append(starts, len(columns[0]))
+        return pa.record_batch([pa.array(ranges.astype(np.int64)), *(
+            pa.Array.from_buffers(pa.binary(), len(ranges), [None, pa.py_buffer((c.itemsize * bounds).astype(np.int32)), pa.py_buffer(c)])
+            for c in columns)], names=["range", "codes", "sources", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for part in text_slices(batches, "text", 4 << 20):
-            pieces = Pieces(part)
-            totals = np.bincount(pieces.row, minlength=part.num_rows)
-            yield pa.record_batch({"lang": part["lang"], "phrase": pa.array([""] * part.num_rows),
-                                   "words": np.zeros(part.num_rows, np.int32), "n": totals.astype(np.int64)})
-            held = held or [HeldPhrases(width) for width in range(1, longest + 1)]
-            may = np.ones(len(pieces.code) + 1, bool)  # whether the run of one word less that starts here may be frequent
-            for phrases in held:
-                first, code = pieces.runs(phrases.width)
-                parts = may[first] & may[first + 1] if phrases.width > 1 else may[first]
-                first, code = first[parts], code[parts]
-                kept = coding.passing(frequent.value, code)
-                first, code = first[kept], code[kept]
-                may[:] = False
-                may[first] = True
-                phrases.add(pieces, part["lang"], first, code)
-            if sum(len(p.code) for p in held) > HELD_PHRASES or sum(p.size for p in held) > HELD_BYTES:
-                yield from (phrases.rows() for phrases in held)
-                held = []
-        yield from (phrases.rows() for phrases in held)
-
-    return texts.mapInArrow(count, "lang string, phrase string, words int, n long")
+        for part in text_slices(batches, "text", COUNTED_BYTES):
+            # With the texts in the order of their hashes, the first of equal codes has the lowest one.
+            part = part.take(pc.sort_indices(part["source"]))
+            pieces, source = Pieces(part), part["source"].to_numpy().astype(np.uint32)
+            for _, first, code in frequent_by_width(pieces, frequent.value, longest, coding):
+                code, index, n = np.unique(code, return_index=True, return_counts=True)
+                held.append((code, source[pieces.row[first[index]]], n.astype(np.int64)))
+            if sum(len(code) for code, _, _ in held) > HELD_RUNS:
+                held = [added_up(*(np.concatenate(c) for c in zip(*held)))]
+                if len(held[0][0]) > HELD_RUNS // 2:
+                    yield packed(held)
+                    held = []
+        if held:
+            yield packed(held)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        code, source, n = added_up(*(np.frombuffer(b"".join(table[c].to_pylist()), kind)
+                                     for c, kind in (("codes", np.uint64), ("sources", np.uint32), ("n", np.int64))))
+        kept = n >= least
+        return pa.table({"code": code[kept].view(np.int64), "n": n[kept],
+                         "mark": coding.short(marks(code[kept], source[kept])).view(np.int64)})
+
+    return (texts.mapInArrow(count, "range long, codes binary, sources binary, n binary")
+            .groupBy("range").applyInArrow(add_up, "code long, n long, mark long"))
+
+
+def marks(code: np.ndarray, source: np.ndarray) -> np.ndarray:
+    """One code for a run and a text together."""
+    return mix(code + mix(source.astype(np.uint64) + np.uint64(1)))
+
+
+def named_runs(texts: DataFrame, frequent: Broadcast, naming: Broadcast, longest: int, coding: Codes) -> DataFrame:
+    """Columns ``code``, ``lang``, ``phrase``, ``words`` and ``n``: the runs whose marks pass ``naming``, from the texts that name them.
+
+    Rows without a phrase count words of their language in ``n``.
+    """
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text", COUNTED_BYTES):
+            pieces, source = Pieces(part), part["source"].to_numpy().astype(np.uint32)
+            words = pa.table({"lang": part["lang"], "n": np.bincount(pieces.row, minlength=part.num_rows).astype(np.int64)})
+            totals = words.group_by("lang").aggregate([("n", "sum")]).combine_chunks()
+            rows = totals.num_rows
+            yield from pa.table({"code": np.zeros(rows, np.int64), "lang": totals["lang"], "phrase": pa.array([""] * rows),
+                                 "words": np.zeros(rows, np.int32), "n": totals["n_sum"]}).to_batches()
+            for width, first, code in frequent_by_width(pieces, frequent.value, longest, coding):
+                here = coding.passing(naming.value, marks(code, source[pieces.row[first]]))
+                code, index = np.unique(code[here], return_index=True)
+                first = first[here][index]
+                yield pa.record_batch({"code": code.view(np.int64), "lang": part["lang"].take(pa.array(pieces.row[first])),
+                                       "phrase": pieces.phrases(first, width), "words": np.full(len(first), width, np.int32),
+                                       "n": np.zeros(len(first), np.int64)})
+
+    return texts.mapInArrow(name, "code long, lang string, phrase string, words int, n long")
+
+
+def phrase_counts(texts: DataFrame, frequent: Broadcast, longest: int, coding: Codes, least: int = 1) -> DataFrame:
+    """Columns ``lang``, ``phrase``, ``words`` and ``n``: the runs that occur ``least`` times, of those that may be frequent.
+
+    The row without a phrase counts all words of its language.
+    """
+    texts = texts.withColumn("source", F.xxhash64("text").bitwiseAND(0xFFFFFFFF))
+    counts = run_counts(texts, frequent, longest, least, coding).checkpoint()
+    naming = texts.sparkSession.sparkContext.broadcast(code_filter(counts.select(F.col("mark").alias("code")), coding.filter_bits))
+    named = (named_runs(texts, frequent, naming, longest, coding).groupBy("code", "lang", "phrase", "words")
+             .agg(F.sum("n").alias("total")))
+    return (named.join(counts.select("code", "n"), "code", "left").where("words = 0 or n is not null")
+            .select("lang", "phrase", "words", F.when(F.col("words") == 0, F.col("total")).otherwise(F.col("n")).alias("n")))
 
 
 def scored_phrases(counts: DataFrame, covered_percent: int) -> DataFrame:
@@ -248,8 +298,7 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, covered_per
     pairs = spark.sparkContext.broadcast(code_filter(short, filter_bits))
     long = frequent_runs(texts, tuple(range(3, longest + 1)), least, coding, pairs)
     frequent = spark.sparkContext.broadcast(code_filter(short.unionByName(long), filter_bits))
-    counts = (phrase_counts(texts, frequent, longest, coding).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-              .where((F.col("n") >= least) | (F.col("words") == 0)).checkpoint())
+    counts = phrase_counts(texts, frequent, longest, coding, least).checkpoint()
     totals = counts.where("words = 0").select("lang", "n")
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (scored_phrases(counts, covered_percent).withColumn("rank", F.row_number().over(best).cast("long"))

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridepulse.llm.collocations import Codes, collocations, phrase_counts
+from ridepulse.llm.collocations import Codes, code_filter, collocations, named_runs, phrase_counts, run_counts
 
 
 def brute_force(rows, least=30, longest=4, percent=80, top=2000):
@@ -74,3 +74,17 @@ def test_a_task_hands_on_each_phrase_once(spark):
     found = phrase_counts(texts, everything, 3, Codes(4, 1 << 13)).where("words > 0").collect()
     phrases = ["new", "york", "city", "new york", "york city", "new york city"]
     assert sorted(map(tuple, found)) == sorted(("en", p, len(p.split()), 1_200_000) for p in phrases)
+
+
+def test_tasks_together_hand_on_each_phrase_once(spark):
+    texts = spark.range(0, 80, 1, 8).select(
+        F.concat(F.lit("New york city. "), F.col("id").cast("string")).alias("text"), F.lit("en").alias("lang"),
+        F.lit(5).cast("long").alias("lang_code"), F.col("id").alias("source"))
+    everything, coding = spark.sparkContext.broadcast(np.full(1 << 17, 255, np.uint8)), Codes(4, 1 << 20)
+    counts = run_counts(texts, everything, 3, 30, coding)
+    assert [r.n for r in counts.collect()] == [80] * 6
+    naming = spark.sparkContext.broadcast(code_filter(counts.select(F.col("mark").alias("code")), coding.filter_bits))
+    found = named_runs(texts, everything, naming, 3, coding).where("words > 0").collect()
+    assert sorted(r.phrase for r in found) == ["city", "new", "new york", "new york city", "york", "york city"]
+    whole = phrase_counts(texts.drop("source"), everything, 3, coding, 30).collect()
+    assert {(r.phrase, r.n) for r in whole} == {("", 320), *((r.phrase, 80) for r in found)} and len(whole) == 7
