@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.functions import month_start
 from ridepulse.operators import lower_medians
+from ridepulse.session import job_folder
+
+
+def _step(amount: Column) -> Column:
+    """Number of the step of about 1 % in which an amount above 0 lies, in any currency."""
+    return F.floor(F.log2(amount) * 64)
 
 
 def _rates(judged: DataFrame) -> DataFrame:
@@ -32,10 +40,15 @@ def suspect_trips(trips: DataFrame, factor: int = 10) -> DataFrame:
     """
     km, fare = F.col("distance_travelled_km"), F.col("fare_amount")
     judged = trips.where((km > 0) & (fare > 0))
-    fares = lower_medians(judged.select("city_id", fare.alias("_usual_fare")), "city_id", "_usual_fare")
-    rates = lower_medians(_rates(judged), "city_id", "_rate")
-    usual = fares.withColumnRenamed("city_id", "_city").join(
-        rates.withColumnRenamed("city_id", "_rate_city"), F.col("_city").eqNullSafe(F.col("_rate_city")))
+    fares = lower_medians(judged.select("city_id", fare.alias("_usual_fare")), "city_id", "_usual_fare", _step(F.col("_usual_fare")))
+    # Longs divide to the nearest double, so a higher rate never has a lower step.
+    rate = (F.col("_rate.fare_amount") * 100).cast("long") / (F.col("_rate.distance_travelled_km") * 100).cast("long")
+    rates = lower_medians(_rates(judged), "city_id", "_rate", _step(rate))
+    # Written first, so that the join knows how few cities there are and need not shuffle all trips.
+    folder = job_folder(trips.sparkSession, "usual_fares", uuid.uuid4().hex)
+    (fares.withColumnRenamed("city_id", "_city")
+     .join(rates.withColumnRenamed("city_id", "_rate_city"), F.col("_city").eqNullSafe(F.col("_rate_city"))).write.parquet(folder))
+    usual = trips.sparkSession.read.parquet(folder)
     above = (fare - factor * F.col("_usual_fare")) * F.col("_rate.distance_travelled_km") > factor * F.col("_rate.fare_amount") * km
     return judged.join(usual, F.col("city_id").eqNullSafe(F.col("_city")) & above).select(trips.columns)
 

@@ -30,6 +30,28 @@ def test_medians_of_hot_small_and_null_groups(spark):
     assert found == {k: median_low(v) for k, v in values.items()}
 
 
+@pytest.mark.parametrize("step", ["0", "floor(log2(v) * 4)", "v"])
+def test_medians_searched_by_steps(spark, step):
+    rows = [("hot", i * 37 % 1000 // 3 + 1) for i in range(3000)] + [("one", 5), (None, 2), (None, 1), ("even", 1), ("even", 1), ("even", 900), ("even", 901)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    values = defaultdict(list)
+    for k, v in rows:
+        values[k].append(v)
+    assert {r.k: r.v for r in lower_medians(df, "k", "v", F.expr(step)).collect()} == {k: median_low(v) for k, v in values.items()}
+    assert lower_medians(df.limit(0), "k", "v", F.expr(step)).collect() == []
+
+
+def test_trips_are_not_shuffled_to_find_suspects(spark, medium_dir):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "100k")  # above the size of one row per city, far below that of the trips
+    try:
+        plan = suspect_trips(load_tables(spark, medium_dir).trips)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_suspects_are_written_whole_and_do_not_depend_on_the_currency(spark, data_root, scratch):
     trips = load_tables(spark, os.path.join(data_root, "odd")).trips
     # The last two fares are mistyped for the test; the very last is just at the limit of 10 * (100 + 10 * 10).
