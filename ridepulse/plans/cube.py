dashboard_cube: count distinct trips with one shuffle of the trips

Symptom: dashboard_cube wrote several times as many shuffle bytes as its trip table has, and sorted all trips to count the few ids that lie in several city, month, day type and passenger type combinations.
Evidence: Over 8.5 million trips it shuffled 260 MB and read back 384 MB; all trips were shuffled once to find those ids and once more to join them to their rows. Over 51 million trips with 3 GB of memory it shuffled 1551 MB, spilled 3133 MB, and a task held up to 571 MB.
Fix: The first shuffle now also counts each id's rows. An id on two rows lies in just the two combinations already known. Only ids on more rows that lie in several combinations are looked up again, from a table of their own whose size Spark knows when it plans the join.
Effect: at 1 GB of input CPU 622 -> 441 s, shuffle 2.83 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.63 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 738 -> 805 MB; at 6 GB of input CPU 2655 -> 1776 s, shuffle 17.48 -> 9.63 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 3.78 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 739 -> 806 MB; with hot keys, at 1 GB of input CPU 626 -> 518 s, shuffle 2.88 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.81 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 738 -> 805 MB.

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.functions import day_type, month_start, ratio_half_up
-from ridepulse.session import work_root
+from ridepulse.session import job_folder, work_root
 
 DIMENSIONS = ["city_id", "month", "day_type", "passenger_type"]
 SUMS = ["trips", "revenue", "distance_km", "rating_sum", "ratings"]
@@ -31,9 +33,22 @@ def dashboard_cube(trips: DataFrame, cities: DataFrame) -> DataFrame:
         F.count("trip_id").alias("trips"), F.sum("fare_amount").alias("revenue"), F.sum("distance_travelled_km").alias("distance_km"),
         F.sum("passenger_rating").alias("rating_sum"), F.count("passenger_rating").alias("ratings")).checkpoint()
 
-    ids = rows.where(F.col("trip_id").isNotNull()).groupBy("trip_id").agg(F.min("cell").alias("cell"), F.max("cell").alias("last"))
-    single = ids.where("cell = last").groupBy("cell").agg(F.count(F.lit(1)).alias("distinct_trips"))
-    several = (rows.join(ids.where("cell != last").select("trip_id"), "trip_id", "left_semi")
+    spark, folder = trips.sparkSession, job_folder(trips.sparkSession, "dashboard_cube", uuid.uuid4().hex)
+    # One row per cell counts the ids that lie in it alone; every other id has a row of its own.
+    alone = F.col("cell") == F.col("last")
+    (rows.where(F.col("trip_id").isNotNull()).groupBy("trip_id")
+     .agg(F.count(F.lit(1)).alias("rows"), F.min("cell").alias("cell"), F.max("cell").alias("last"))
+     .withColumns({"trip_id": F.when(~alone, F.col("trip_id")), "rows": F.when(~alone, F.col("rows"))})
+     .groupBy("cell", "last", "trip_id", "rows").agg(F.count(F.lit(1)).alias("distinct_trips")).write.parquet(f"{folder}/ids"))
+    ids = spark.read.parquet(f"{folder}/ids")
+    single = ids.where(alone).select("cell", "distinct_trips")
+
+    # An id on two rows has just the two cells at hand. The cells of ids on more rows are looked up in the trips. Those
+    # ids are written first, so that the join knows how few they are and need not shuffle all trips.
+    pairs = ids.where(~alone & (F.col("rows") == 2)).select("trip_id", F.explode(F.array("cell", "last")).alias("cell"))
+    ids.where(~alone & (F.col("rows") > 2)).select("trip_id").write.parquet(f"{folder}/looked_up")
+    others = rows.join(spark.read.parquet(f"{folder}/looked_up"), "trip_id", "left_semi").select("trip_id", "cell").distinct()
+    several = (pairs.unionByName(others).join(cells.select("cell", *DIMENSIONS), "cell")
                .cube(*DIMENSIONS).agg(F.grouping_id().alias("left_out"), F.count_distinct("trip_id").alias("distinct_trips")))
     folded = (cells.join(single, "cell", "left").cube(*DIMENSIONS)
               .agg(F.grouping_id().alias("left_out"), F.sum("distinct_trips").alias("distinct_trips"), *[F.sum(c).alias(c) for c in SUMS]))
