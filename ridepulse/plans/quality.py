duplicate_trip_ids: count copies and versions with one shuffle of the trips

Symptom: duplicate_trip_ids shuffled every trip id twice, several times the bytes of the trip table, though few ids are repeated.
Evidence: Over 8.5 million trips it shuffled 205 MB: 144 MB by id and digest of the row, then 60 MB by id. Over 51 million trips with 3 GB of memory it shuffled 1324 MB, spilled 1971 MB, and a task held up to 738 MB.
Fix: One aggregate by id keeps the number of rows and their least and greatest digest, which settles ids on two rows and ids whose rows are all equal. Only the other repeated ids are looked up again and their versions counted from the rows, at the price of a second scan.
Effect: at 1 GB of input CPU 453 -> 379 s, shuffle 2.37 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.97 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 805 -> 772 MB; at 6 GB of input CPU 2255 -> 1653 s, shuffle 14.39 -> 10.40 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 5.84 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 705 -> 772 MB; with hot keys, at 1 GB of input CPU 476 -> 356 s, shuffle 2.37 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.97 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 805 -> 772 MB.

@@ -27,15 +27,29 @@ def distinct_trip_rows(trips: DataFrame) -> DataFrame:
 
 
 def duplicate_trip_ids(trips: DataFrame) -> DataFrame:
-    """Trip ids on two or more rows: rows (``copies``) and distinct rows (``versions``)."""
+    """Trip ids on two or more rows: rows (``copies``) and distinct rows (``versions``).
+
+    The least and greatest digest of an id's rows settle most ids in one aggregate: if they are equal, all rows are,
+    and two rows with different digests are two versions. Only ids on more rows that differ are looked up again, and
+    their versions counted from the rows.
+    """
     # A digest stands for the other columns in the shuffle. Hashes skip NULLs, so which columns are NULL is hashed too.
     rest = [c for c in TRIP_COLUMNS if c != "trip_id"]
     digest = F.xxhash64(*rest, *[F.col(c).isNull() for c in rest])
-    per_row = (trips.where(F.col("trip_id").isNotNull()).groupBy("trip_id", digest.alias("_version"))
-               .agg(F.count(F.lit(1)).alias("_copies")))
-    return (per_row.groupBy("trip_id")
-            .agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("versions"))
-            .where(F.col("copies") >= 2))
+    rows = trips.where(F.col("trip_id").isNotNull()).select("trip_id", digest.alias("_version"))
+    spark, folder = trips.sparkSession, job_folder(trips.sparkSession, "duplicate_trip_ids", uuid.uuid4().hex)
+    (rows.groupBy("trip_id").agg(F.min("_version").alias("_least"), F.max("_version").alias("_greatest"), F.count(F.lit(1)).alias("copies"))
+     .where(F.col("copies") >= 2).write.parquet(f"{folder}/repeated"))
+    repeated = spark.read.parquet(f"{folder}/repeated")
+    settled = (F.col("_least") == F.col("_greatest")) | (F.col("copies") == 2)
+    versions = F.when(F.col("_least") == F.col("_greatest"), 1).otherwise(2).cast("long")
+
+    # Written first, so that Spark sees their size: if they are few, it joins them to the trips before it counts.
+    repeated.where(~settled).select("trip_id").write.parquet(f"{folder}/looked_up")
+    counted = (rows.groupBy("trip_id", "_version").agg(F.count(F.lit(1)).alias("_copies"))
+               .groupBy("trip_id").agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("versions"))
+               .join(spark.read.parquet(f"{folder}/looked_up"), "trip_id", "left_semi"))
+    return repeated.where(settled).select("trip_id", "copies", versions.alias("versions")).unionByName(counted)
 
 
 def unknown_city_rows(tables: dict[str, DataFrame], cities: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ridepulse.plans import quality
-from ridepulse.sources import schemas
+from ridepulse.sources import load_tables, schemas
 
 D = Decimal
 
@@ -70,6 +70,29 @@ def test_duplicate_trip_ids(spark):
     assert got == {"T1": (3, 1), "T2": (3, 2)}
 
 
+def test_versions_of_ids_on_two_and_more_rows(spark):
+    jan = date(2025, 1, 3)
+    # Made-up versions of each trip, by fare; a trip can come without one.
+    fares = {"once": [1], "copy": [1, 1], "change": [1, 2], "no fare": [1, None], "three copies": [1] * 3, "two pairs": [1, 1, 2, 2],
+             "all differ": [1, 2, 3, None], "common": [i % 50 for i in range(500)], None: [1, 1, 2], "": [None, None]}
+    rows = [(i, jan, None, "new", D("5.00"), None if f is None else D(f), 8, None) for i, values in fares.items() for f in values]
+    table = spark.createDataFrame(rows, schemas.FACT_TRIPS)
+    got = {r["trip_id"]: (r["copies"], r["versions"]) for r in quality.duplicate_trip_ids(table).collect()}
+    assert got == {i: (len(v), len(set(v))) for i, v in fares.items() if i is not None and len(v) > 1}
+    assert quality.duplicate_trip_ids(table.limit(0)).collect() == []
+
+
+def test_only_rows_of_few_ids_are_shuffled_to_count_versions(spark, medium_dir):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "100k")  # far below the size of the trips
+    try:
+        plan = quality.duplicate_trip_ids(load_tables(spark, medium_dir).trips)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin [trip_id" in plan and "SortMergeJoin" not in plan
+
+
 def test_passenger_summary_checks(spark):
     jan, feb = date(2025, 1, 1), date(2025, 2, 1)
     summary = spark.createDataFrame(
